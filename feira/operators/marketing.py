@@ -262,7 +262,7 @@ def acquisition_change(acquisition: DataFrame) -> DataFrame:
     return acquisition.select(
         "month",
         "new_customers",
-        (F.try_divide(F.col("new_customers").cast("double"), prev.cast("double")) * 100 - 100).alias("change_pct"),
+        ((F.try_divide(F.col("new_customers").cast("double"), prev.cast("double")) - 1) * 100).alias("change_pct"),
     )
 
 
