@@ -28,7 +28,9 @@ ITEM_COLUMNS = [
     "freight_value",
 ]
 
-_ALL = Window.partitionBy()
+def _whole() -> Window:
+    """A window over all rows; used only over small grouped results."""
+    return Window.partitionBy()
 
 
 def order_segments(orders: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def payment_breakdown(payments: DataFrame) -> DataFrame:
         from_cents(F.col("_v")).alias("total_value"),
         F.col("_n").alias("transaction_count"),
         mean_cents_2dp(F.col("_v"), F.col("_n")).alias("mean_value"),
-        pct_2dp(F.col("_v"), F.sum("_v").over(_ALL)).alias("value_share_pct"),
+        pct_2dp(F.col("_v"), F.sum("_v").over(_whole())).alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))
 
 
@@ -179,7 +181,7 @@ def payments_by_customer_state(payments: DataFrame, orders: DataFrame, customers
         .groupBy("_m", "customer_state")
         .agg(F.sum("_paid").alias("_v"), F.count(F.lit(1)).alias("_n"))
     )
-    g = g.withColumn("_t", F.sum("_v").over(_ALL)).where(F.col("_m"))
+    g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
     return g.select(
         "customer_state",
         from_cents(F.col("_v")).alias("total_value"),
@@ -214,7 +216,7 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
         .groupBy("_m", "seller_state")
         .agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n"))
     )
-    g = g.withColumn("_t", F.sum("_v").over(_ALL)).where(F.col("_m"))
+    g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
     return g.select(
         "seller_state",
         from_cents(F.col("_v")).alias("total_value"),
@@ -266,5 +268,5 @@ def revenue_by_category(items: DataFrame, products: DataFrame, translation: Data
         from_cents(F.col("_v")).alias("total_value"),
         F.col("_n").alias("item_count"),
         mean_cents_2dp(F.col("_v"), F.col("_n")).alias("avg_price"),
-        pct_2dp(F.col("_v"), F.sum("_v").over(_ALL)).alias("value_share_pct"),
+        pct_2dp(F.col("_v"), F.sum("_v").over(_whole())).alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))

@@ -8,7 +8,6 @@ zones are Parquet folders written with a full overwrite.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,10 +125,3 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run, under the shared folder."""
-    import uuid
-
-    return f"{shared_dir(spark)}/feira-{job}-{os.getpid()}-{uuid.uuid4().hex[:12]}"
