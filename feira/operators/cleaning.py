@@ -9,8 +9,6 @@ whatever the partitioning or arrival order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,19 +106,12 @@ def silver_geolocation(geolocation: DataFrame) -> DataFrame:
     return keep_one_per_key(geolocation, ["geolocation_zip_code_prefix"])
 
 
-@dataclass
 class Silver:
-    """The nine silver tables, derived lazily from raw or bronze tables."""
-
-    orders: DataFrame
-    customers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    geolocation: DataFrame
-    translation: DataFrame
+    """The nine silver tables, derived lazily from raw or bronze tables.
+
+    A table is built (and its plan analysed) only when first used, so a job that
+    needs clean orders does not pay for planning the other eight tables.
+    """
 
     # Silver table name -> attribute.
     NAMES = {
@@ -134,26 +125,52 @@ class Silver:
         "geolocation": "geolocation",
         "product_category_name_translation": "translation",
     }
+    # Attribute -> builder from the raw table of the same attribute.
+    BUILDERS = {
+        "orders": silver_orders,
+        "customers": silver_customers,
+        "items": silver_items,
+        "payments": lambda df: df,
+        "reviews": silver_reviews,
+        "products": silver_products,
+        "sellers": silver_sellers,
+        "geolocation": silver_geolocation,
+        "translation": lambda df: df,
+    }
+
+    def __init__(self, source, built: bool = False):
+        self._source = source
+        self._built = built
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, raw) -> "Silver":
-        """Build every silver table from an object exposing the nine raw tables."""
-        return cls(
-            orders=silver_orders(raw.orders),
-            customers=silver_customers(raw.customers),
-            items=silver_items(raw.items),
-            payments=raw.payments,
-            reviews=silver_reviews(raw.reviews),
-            products=silver_products(raw.products),
-            sellers=silver_sellers(raw.sellers),
-            geolocation=silver_geolocation(raw.geolocation),
-            translation=raw.translation,
-        )
+        """Silver tables of an object exposing the nine raw tables as attributes."""
+        return cls(raw)
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Silver":
         """Wrap already written silver tables, keyed by silver table name."""
-        return cls(**{attr: tables[name] for name, attr in cls.NAMES.items()})
+        return cls(tables, built=True)
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._tables:
+            if self._built:
+                name = next(n for n, a in self.NAMES.items() if a == attr)
+                self._tables[attr] = self._source[name]
+            else:
+                self._tables[attr] = self.BUILDERS[attr](getattr(self._source, attr))
+        return self._tables[attr]
+
+    orders = property(lambda self: self._get("orders"))
+    customers = property(lambda self: self._get("customers"))
+    items = property(lambda self: self._get("items"))
+    payments = property(lambda self: self._get("payments"))
+    reviews = property(lambda self: self._get("reviews"))
+    products = property(lambda self: self._get("products"))
+    sellers = property(lambda self: self._get("sellers"))
+    geolocation = property(lambda self: self._get("geolocation"))
+    translation = property(lambda self: self._get("translation"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, attr) for name, attr in self.NAMES.items()}
+        return {name: self._get(attr) for name, attr in self.NAMES.items()}

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -78,34 +77,32 @@ def _write_all(tables: dict[str, DataFrame], root: str, step: str) -> None:
             raise StepFailed(f"{step}: writing {name} failed: {e}") from e
 
 
-@dataclass
-class _Zone:
-    """Tables of a written zone exposed under the raw attribute names."""
-
-    orders: DataFrame
-    customers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    geolocation: DataFrame
-    translation: DataFrame
-
-
-def _read_bronze(spark: SparkSession, bronze_root: str) -> _Zone:
-    t = read_zone(spark, bronze_root, BRONZE)
-    return _Zone(
-        orders=t["orders"],
-        customers=t["customers"],
-        items=t["order_items"],
-        payments=t["order_payments"],
-        reviews=t["order_reviews"],
-        products=t["products"],
-        sellers=t["sellers"],
-        geolocation=t["geolocation"],
-        translation=t["product_category_name_translation"],
-    )
+class _Bronze:
+    """Written bronze tables exposed under the raw attribute names, read on first use."""
+
+    ATTRS = {
+        "orders": "orders",
+        "customers": "customers",
+        "items": "order_items",
+        "payments": "order_payments",
+        "reviews": "order_reviews",
+        "products": "products",
+        "sellers": "sellers",
+        "geolocation": "geolocation",
+        "translation": "product_category_name_translation",
+    }
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._zone = read_zone(spark, root, BRONZE)
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        if attr not in self.ATTRS:
+            raise AttributeError(attr)
+        return self._zone[self.ATTRS[attr]]
+
+
+def _read_bronze(spark: SparkSession, bronze_root: str) -> _Bronze:
+    return _Bronze(spark, bronze_root)
 
 
 def build_bronze(spark: SparkSession, raw_root: str, bronze_root: str, fmt: str = "parquet") -> DataFrame:

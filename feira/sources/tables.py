@@ -26,13 +26,18 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=None, line_sep: str | None = None) -> DataFrame:
     """Read a CSV export: header row, comma, ``"`` as quote and escape, multi-line fields.
 
     With ``schema`` the columns are typed by declaration; without it they are
-    inferred (one more pass over the file).
+    inferred (one more pass over the file). A leading byte-order mark is
+    skipped. By default line ends are detected, and a CR LF inside a quoted
+    field reads as LF; give ``line_sep="\r\n"`` for CR LF exports to keep such
+    fields byte for byte.
     """
     reader = spark.read.options(**CSV_OPTIONS)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -40,11 +45,11 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table under its declared schema."""
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", line_sep: str | None = None) -> DataFrame:
+    """One raw table under its declared schema (``fmt`` is "parquet" or "csv")."""
     schema = schemas.RAW[name]
     if fmt == "csv":
-        return read_csv(spark, f"{root}/{name}.csv", schema)
+        return read_csv(spark, f"{root}/{name}.csv", schema, line_sep)
     return spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
 
 
@@ -53,9 +58,24 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_zone(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    """Load the named Parquet tables of a zone folder."""
-    return {n: spark.read.parquet(f"{root}/{n}") for n in names}
+class Zone(dict):
+    """The Parquet tables of a zone folder, each read on first access."""
+
+    def __init__(self, spark: SparkSession, root: str, names):
+        super().__init__()
+        self.spark, self.root, self.names = spark, root, list(names)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise KeyError(name)
+        df = self.spark.read.parquet(f"{self.root}/{name}")
+        self[name] = df
+        return df
+
+
+def read_zone(spark: SparkSession, root: str, names) -> Zone:
+    """The named Parquet tables of a zone folder (read lazily)."""
+    return Zone(spark, root, names)
 
 
 @dataclass

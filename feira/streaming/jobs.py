@@ -30,7 +30,14 @@ RAW_ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Parquet files arriving in ``source``, under a declared schema."""
+    """A stream of Parquet files arriving in ``source``, under a declared schema.
+
+    The folder is created when it does not exist yet, so a job can start before
+    the first file of one of its inputs has arrived.
+    """
+    fs, path = _hadoop_fs(spark, source)
+    if not fs.exists(path):
+        fs.mkdirs(path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
