@@ -332,6 +332,16 @@ def rating_bands(nps: DataFrame) -> DataFrame:
     )
 
 
+def score_bands(df: DataFrame, key: str) -> DataFrame:
+    """Score band (poor < 3 <= fair < 4 <= good) of each row of a mart with an avg_score."""
+    s = F.col("avg_score")
+    return df.select(
+        key,
+        "avg_score",
+        F.when(s < 3, "poor").when(s < 4, "fair").when(s.isNotNull(), "good").alias("score_band"),
+    )
+
+
 def category_seasonality(base: DataFrame) -> DataFrame:
     """Base rows per English category and month of year, years pooled."""
     return (

@@ -109,6 +109,21 @@ def category_rating_bands(spark: SparkSession, root: str) -> DataFrame:
     return mk.rating_bands(nps_by_category(spark, root))
 
 
+def order_lines_base(spark: SparkSession, root: str) -> DataFrame:
+    """The joined base at line grain, with its fan-out carried as weights."""
+    return _base(spark, root)
+
+
+def category_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Score band of each English category of top_categories."""
+    return mk.score_bands(top_categories(spark, root), "category")
+
+
+def state_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Score band of each customer state of geo_clients."""
+    return mk.score_bands(geo_clients(spark, root), "customer_state")
+
+
 def category_seasonality(spark: SparkSession, root: str) -> DataFrame:
     """Base rows per English category and month of year."""
     return mk.category_seasonality(_base(spark, root))
