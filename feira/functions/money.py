@@ -10,6 +10,8 @@ width so Spark uses its hash aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,22 @@ def from_cents(c: Column | str) -> Column:
     return c / F.lit(100.0)
 
 
-def half_up_div(num: Column, den: Column) -> Column:
+def _sql(expr: str) -> str:
+    """A SQL expression; a bare column name is quoted."""
+    return f"`{expr}`" if re.fullmatch(r"\w+", expr) else expr
+
+
+def half_up_div(num: Column | str, den: Column | str) -> Column:
     """round(num / den) half away from zero, in exact integer arithmetic.
 
     NULL when den is 0 or NULL. Intermediate values are widened to 38 digits so
-    that no step overflows.
+    that no step overflows. Arguments are columns or SQL expressions (strings);
+    strings build the whole expression in one step.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_half_up_sql(num, den))
+    num = F.expr(num) if isinstance(num, str) else num
+    den = F.expr(den) if isinstance(den, str) else den
     n = num.cast(_WIDE)
     d = den.cast(_WIDE)
     q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
@@ -41,21 +53,33 @@ def half_up_div(num: Column, den: Column) -> Column:
     return F.when(d == 0, F.lit(None).cast("bigint")).when(neg, -q).otherwise(q)
 
 
-def round_ratio(num: Column, den: Column, scale: int = 2, factor: int = 1) -> Column:
+def _half_up_sql(num: str, den: str) -> str:
+    n, d = f"CAST(({_sql(num)}) AS {_WIDE})", f"CAST(({_sql(den)}) AS {_WIDE})"
+    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
+    return f"(CASE WHEN {d} = 0 THEN CAST(NULL AS BIGINT) WHEN ({n} < 0) != ({d} < 0) THEN -{q} ELSE {q} END)"
+
+
+def round_ratio(num: Column | str, den: Column | str, scale: int = 2, factor: int = 1) -> Column:
     """factor * num / den rounded half up to ``scale`` decimals, as double.
 
-    ``num`` and ``den`` are integer-valued (counts, cents, integer sums).
+    ``num`` and ``den`` are integer-valued (counts, cents, integer sums), given
+    as columns or SQL expressions.
     """
     mult = factor * 10**scale
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(f"{_half_up_sql(f'CAST(({_sql(num)}) AS {_WIDE}) * {mult}', den)} / {float(10**scale)}D")
+    num = F.expr(num) if isinstance(num, str) else num
     return half_up_div(num.cast(_WIDE) * F.lit(mult).cast(_WIDE), den) / F.lit(float(10**scale))
 
 
-def mean_cents_2dp(sum_cents: Column, count: Column) -> Column:
+def mean_cents_2dp(sum_cents: Column | str, count: Column | str) -> Column:
     """Mean of amounts given their cent sum and count, rounded half up to 2 decimals."""
+    if isinstance(sum_cents, str) and isinstance(count, str):
+        return F.expr(f"{_half_up_sql(sum_cents, count)} / 100.0D")
     return half_up_div(sum_cents, count) / F.lit(100.0)
 
 
-def pct_2dp(part: Column, whole: Column) -> Column:
+def pct_2dp(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole rounded half up to 2 decimals; NULL when whole is 0."""
     return round_ratio(part, whole, scale=2, factor=100)
 

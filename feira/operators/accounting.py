@@ -59,8 +59,8 @@ def _revenue_sums(df: DataFrame, *keys) -> DataFrame:
 
 def _revenue_columns():
     return [
-        from_cents(F.col("_p")).alias("product_revenue"),
-        from_cents(F.col("_f")).alias("freight_total"),
+        from_cents("_p").alias("product_revenue"),
+        from_cents("_f").alias("freight_total"),
         from_cents(F.col("_p") + F.col("_f")).alias("total_revenue"),
     ]
 
@@ -107,9 +107,9 @@ def payment_breakdown(payments: DataFrame) -> DataFrame:
     )
     return g.select(
         "payment_type",
-        from_cents(F.col("_v")).alias("total_value"),
+        from_cents("_v").alias("total_value"),
         F.col("_n").alias("transaction_count"),
-        mean_cents_2dp(F.col("_v"), F.col("_n")).alias("mean_value"),
+        mean_cents_2dp("_v", "_n").alias("mean_value"),
         pct_2dp(F.col("_v"), F.sum("_v").over(_whole())).alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))
 
@@ -123,7 +123,7 @@ def installments_by_type(payments: DataFrame) -> DataFrame:
     )
     return g.select(
         "payment_type",
-        round_ratio(F.col("_i"), F.col("_k")).alias("mean_installments"),
+        round_ratio("_i", "_k").alias("mean_installments"),
         "transaction_count",
     ).orderBy(F.desc("transaction_count"))
 
@@ -140,7 +140,7 @@ def _order_payments(payments: DataFrame) -> DataFrame:
 def order_payment_summary(payments: DataFrame) -> DataFrame:
     """One row per order in payments: total paid, most installments, set of types."""
     return _order_payments(payments).select(
-        "order_id", from_cents(F.col("_paid")).alias("total_paid"), "max_installments", "payment_types"
+        "order_id", from_cents("_paid").alias("total_paid"), "max_installments", "payment_types"
     )
 
 
@@ -164,7 +164,7 @@ def basket_by_payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"), F.sum("_paid").alias("_v")
     )
     return g.select(
-        "payment_types", "order_count", mean_cents_2dp(F.col("_v"), F.col("order_count")).alias("avg_basket")
+        "payment_types", "order_count", mean_cents_2dp("_v", "order_count").alias("avg_basket")
     ).orderBy(F.desc("order_count"))
 
 
@@ -184,10 +184,10 @@ def payments_by_customer_state(payments: DataFrame, orders: DataFrame, customers
     g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
     return g.select(
         "customer_state",
-        from_cents(F.col("_v")).alias("total_value"),
+        from_cents("_v").alias("total_value"),
         F.col("_n").alias("order_count"),
-        mean_cents_2dp(F.col("_v"), F.col("_n")).alias("avg_basket"),
-        pct_2dp(F.col("_v"), F.col("_t")).alias("value_share_pct"),
+        mean_cents_2dp("_v", "_n").alias("avg_basket"),
+        pct_2dp("_v", "_t").alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))
 
 
@@ -196,7 +196,7 @@ def payments_by_customer_region(by_state: DataFrame) -> DataFrame:
     g = by_state.groupBy(region_of(F.col("customer_state")).alias("region")).agg(
         F.sum(cents("total_value")).alias("_v"), F.sum("order_count").alias("order_count")
     )
-    return g.select("region", from_cents(F.col("_v")).alias("total_value"), "order_count").orderBy(
+    return g.select("region", from_cents("_v").alias("total_value"), "order_count").orderBy(
         F.desc("total_value")
     )
 
@@ -219,10 +219,10 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
     g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
     return g.select(
         "seller_state",
-        from_cents(F.col("_v")).alias("total_value"),
+        from_cents("_v").alias("total_value"),
         F.col("_n").alias("item_count"),
-        mean_cents_2dp(F.col("_v"), F.col("_n")).alias("avg_price"),
-        pct_2dp(F.col("_v"), F.col("_t")).alias("value_share_pct"),
+        mean_cents_2dp("_v", "_n").alias("avg_price"),
+        pct_2dp("_v", "_t").alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))
 
 
@@ -240,9 +240,9 @@ def top_sellers(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> Data
             "seller_id",
             "seller_city",
             "seller_state",
-            from_cents(F.col("_v")).alias("revenue"),
+            from_cents("_v").alias("revenue"),
             F.col("_n").alias("items_sold"),
-            mean_cents_2dp(F.col("_v"), F.col("_n")).alias("avg_price"),
+            mean_cents_2dp("_v", "_n").alias("avg_price"),
         )
         .orderBy(F.desc("revenue"))
     )
@@ -265,8 +265,8 @@ def revenue_by_category(items: DataFrame, products: DataFrame, translation: Data
     ).agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n"))
     return g.select(
         "category",
-        from_cents(F.col("_v")).alias("total_value"),
+        from_cents("_v").alias("total_value"),
         F.col("_n").alias("item_count"),
-        mean_cents_2dp(F.col("_v"), F.col("_n")).alias("avg_price"),
+        mean_cents_2dp("_v", "_n").alias("avg_price"),
         pct_2dp(F.col("_v"), F.sum("_v").over(_whole())).alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))

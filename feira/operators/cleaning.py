@@ -31,7 +31,11 @@ def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     return df.fillna(defaults)
 
 
-def keep_one_per_key(df: DataFrame, keys: list[str], prefer: list[Column | str] = ()) -> DataFrame:
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def keep_one_per_key(df: DataFrame, keys: list[str], prefer: list[str] = ()) -> DataFrame:
     """One row per key, chosen deterministically.
 
     The surviving row is the greatest under (``prefer`` columns, then every other
@@ -40,21 +44,19 @@ def keep_one_per_key(df: DataFrame, keys: list[str], prefer: list[Column | str]
     """
     cols = df.columns
     others = [c for c in cols if c not in keys]
-    pref = [F.col(p) if isinstance(p, str) else p for p in prefer]
-    order = [p.alias(f"_p{i}") for i, p in enumerate(pref)] + [F.col(c) for c in others]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_row"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
+    fields = [f"{_q(p)} AS _p{i}" for i, p in enumerate(prefer)] + [_q(c) for c in others]
+    picked = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(fields)})) AS _row"))
+    return picked.selectExpr(*[_q(c) if c in keys else f"_row.{_q(c)} AS {_q(c)}" for c in cols])
 
 
 def delivery_features(orders: DataFrame) -> DataFrame:
     """Add days_past_estimate, is_late (days past estimate > 0) and transit_days."""
-    past = dates.days_past_estimate()
-    return orders.withColumns(
-        {
-            "days_past_estimate": past,
-            "is_late": dates.days_late_flag(past),
-            "transit_days": dates.transit_days(),
-        }
+    past = f"datediff(to_date({dates.DELIVERED}), to_date({dates.ESTIMATED}))"
+    return orders.selectExpr(
+        "*",
+        f"{past} AS days_past_estimate",
+        f"CASE WHEN {past} > 0 THEN 1 ELSE 0 END AS is_late",
+        f"datediff(to_date({dates.DELIVERED}), to_date({dates.PURCHASED})) AS transit_days",
     )
 
 

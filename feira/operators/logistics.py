@@ -51,7 +51,7 @@ def delivery_time_stats(delays: DataFrame) -> DataFrame:
         exact_sample_stddev(F.col("count"), F.col("_s"), F.col("_q")).alias("stddev_days"),
         "min_days",
         "max_days",
-        round_ratio(F.col("_s"), F.col("count")).alias("avg_transit_days"),
+        round_ratio("_s", "count").alias("avg_transit_days"),
     )
 
 
@@ -89,8 +89,8 @@ def performance_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return g.select(
         "customer_state",
         "total_orders",
-        round_ratio(F.col("_s"), F.col("_k")).alias("avg_transit_days"),
-        pct_2dp(F.col("_o"), F.col("total_orders")).alias("on_time_rate_pct"),
+        round_ratio("_s", "_k").alias("avg_transit_days"),
+        pct_2dp("_o", "total_orders").alias("on_time_rate_pct"),
         (F.col("total_orders") - F.col("_o")).alias("late_orders"),
     ).orderBy("avg_transit_days")
 
@@ -106,9 +106,9 @@ def freight_costs(items: DataFrame) -> DataFrame:
     g = _freight_per_order(items)
     return g.select(
         "order_id",
-        from_cents(F.col("_f")).alias("total_freight"),
+        from_cents("_f").alias("total_freight"),
         "item_count",
-        mean_cents_2dp(F.col("_f"), F.col("item_count")).alias("avg_freight_per_item"),
+        mean_cents_2dp("_f", "item_count").alias("avg_freight_per_item"),
     )
 
 
@@ -128,7 +128,7 @@ def freight_stats(costs: DataFrame) -> DataFrame:
         exact_sample_stddev(F.col("count"), F.col("_s"), F.col("_q"), divisor=100).alias("stddev_freight"),
         "min_freight",
         "max_freight",
-        mean_cents_2dp(F.col("_s"), F.col("count")).alias("avg_freight_cost"),
+        mean_cents_2dp("_s", "count").alias("avg_freight_cost"),
     )
 
 
@@ -160,8 +160,8 @@ def late_summary(orders: DataFrame) -> DataFrame:
         "total_delivered",
         F.coalesce(F.col("late_count"), F.lit(0)).cast("bigint").alias("late_count"),
         (F.col("total_delivered") - F.coalesce(F.col("late_count"), F.lit(0))).alias("on_time_count"),
-        round_ratio(F.col("_s"), F.col("_k")).alias("avg_delay_days"),
-        round_ratio(F.col("_ls"), F.col("_lk")).alias("avg_delay_days_late_only"),
+        round_ratio("_s", "_k").alias("avg_delay_days"),
+        round_ratio("_ls", "_lk").alias("avg_delay_days_late_only"),
         "max_delay_days",
     )
 
@@ -203,9 +203,9 @@ def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame)
         "seller_state",
         "total_orders",
         "distinct_orders",
-        round_ratio(F.col("_s"), F.col("_k")).alias("avg_transit_days"),
-        pct_2dp(F.col("_o"), F.col("total_orders")).alias("on_time_rate_pct"),
+        round_ratio("_s", "_k").alias("avg_transit_days"),
+        pct_2dp("_o", "total_orders").alias("on_time_rate_pct"),
         (F.col("total_orders") - F.col("_o")).alias("late_orders"),
-        from_cents(F.col("_f")).alias("total_freight"),
-        mean_cents_2dp(F.col("_f"), F.col("total_orders")).alias("avg_freight"),
+        from_cents("_f").alias("total_freight"),
+        mean_cents_2dp("_f", "total_orders").alias("avg_freight"),
     ).orderBy(F.desc("total_orders"))

@@ -37,9 +37,7 @@ ON_TIME_LABEL = "Dans les délais"
 
 def delivered_heads(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered clean orders with their customer's person and state (left join)."""
-    d = orders.where(F.col("order_status") == "delivered").select(
-        "order_id", "customer_id", "is_late", dates.PURCHASED
-    )
+    d = orders.where("order_status = 'delivered'").select("order_id", "customer_id", "is_late", dates.PURCHASED)
     c = customers.select("customer_id", "customer_unique_id", "customer_state")
     return d.join(c, "customer_id", "left")
 
@@ -47,9 +45,7 @@ def delivered_heads(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def _named_lines(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Clean lines with the product's English category (NULL when untranslated or missing)."""
     p = products.select("product_id", "product_category_name")
-    t = translation.select(
-        "product_category_name", F.col("product_category_name_english").alias("category_english")
-    )
+    t = translation.selectExpr("product_category_name", "product_category_name_english AS category_english")
     return (
         items.select("order_id", "order_item_id", "product_id", "price")
         .join(p, "product_id", "left")
@@ -90,26 +86,27 @@ def order_lines_base(silver) -> DataFrame:
     the weights w, pw, score_sum_w, score_n_w, promoters_w, detractors_w,
     scored_rows_w (rows with both a score and a review id).
     """
-    pay = silver.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_pay"))
-    s = F.col("review_score")
+    pay = silver.payments.groupBy("order_id").agg(F.expr("count(1) AS _pay"))
     rev = silver.reviews.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_rev"),
-        F.sum(s).alias("_ss"),
-        F.count(s).alias("_sn"),
-        F.count_if(s == 5).alias("_pr"),
-        F.count_if(s <= 2).alias("_de"),
-        F.count_if(s.isNotNull() & F.col("review_id").isNotNull()).alias("_sr"),
+        F.expr("count(1) AS _rev"),
+        F.expr("sum(review_score) AS _ss"),
+        F.expr("count(review_score) AS _sn"),
+        F.expr("count_if(review_score = 5) AS _pr"),
+        F.expr("count_if(review_score <= 2) AS _de"),
+        F.expr("count_if(review_score IS NOT NULL AND review_id IS NOT NULL) AS _sr"),
     )
     heads = delivered_heads(silver.orders, silver.customers)
     per_order = heads.join(pay, "order_id", "left").join(rev, "order_id", "left")
     lines = _named_lines(silver.items, silver.products, silver.translation)
-    pw = F.coalesce(F.col("_pay"), F.lit(1)).cast("bigint")
-    rw = F.coalesce(F.col("_rev"), F.lit(1)).cast("bigint")
-
-    def weighted(c: str) -> Column:
-        return pw * F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return per_order.join(lines, "order_id", "left").select(
+    pw = "CAST(coalesce(_pay, 1) AS BIGINT)"
+    weighted = {
+        "score_sum_w": "_ss",
+        "score_n_w": "_sn",
+        "promoters_w": "_pr",
+        "detractors_w": "_de",
+        "scored_rows_w": "_sr",
+    }
+    return per_order.join(lines, "order_id", "left").selectExpr(
         "order_id",
         "customer_unique_id",
         "customer_state",
@@ -119,30 +116,26 @@ def order_lines_base(silver) -> DataFrame:
         "price",
         "is_late",
         dates.PURCHASED,
-        (pw * rw).alias("w"),
-        pw.alias("pw"),
-        weighted("_ss").alias("score_sum_w"),
-        weighted("_sn").alias("score_n_w"),
-        weighted("_pr").alias("promoters_w"),
-        weighted("_de").alias("detractors_w"),
-        weighted("_sr").alias("scored_rows_w"),
+        f"{pw} * CAST(coalesce(_rev, 1) AS BIGINT) AS w",
+        f"{pw} AS pw",
+        *[f"{pw} * CAST(coalesce({src}, 0) AS BIGINT) AS {name}" for name, src in weighted.items()],
     )
 
 
 def _trio_aggs() -> list[Column]:
     return [
-        F.sum("w").alias("order_rows"),
-        F.sum(cents("price") * F.col("w")).alias("_rev"),
-        F.sum("score_sum_w").alias("_ss"),
-        F.sum("score_n_w").alias("_sn"),
+        F.expr("sum(w) AS order_rows"),
+        F.expr("sum(CAST(round(price * 100) AS BIGINT) * w) AS _rev"),
+        F.expr("sum(score_sum_w) AS _ss"),
+        F.expr("sum(score_n_w) AS _sn"),
     ]
 
 
 def _trio_columns() -> list[Column]:
     return [
         "order_rows",
-        from_cents(F.coalesce(F.col("_rev"), F.lit(0))).alias("revenue"),
-        round_ratio(F.col("_ss"), F.col("_sn")).alias("avg_score"),
+        F.expr("CAST(coalesce(_rev, 0) AS DOUBLE) / 100.0D AS revenue"),
+        round_ratio("_ss", "_sn").alias("avg_score"),
     ]
 
 
@@ -161,7 +154,7 @@ def satisfaction_by_lateness(base: DataFrame) -> DataFrame:
     g = base.groupBy("is_late").agg(*_trio_aggs())
     return g.select(
         F.when(F.col("is_late") == 1, F.lit(LATE_LABEL)).otherwise(F.lit(ON_TIME_LABEL)).alias("delivery_status"),
-        round_ratio(F.col("_ss"), F.col("_sn")).alias("avg_score"),
+        round_ratio("_ss", "_sn").alias("avg_score"),
         "order_rows",
     ).orderBy("avg_score")
 
@@ -229,9 +222,9 @@ def repeat_rate(loyalty: DataFrame) -> DataFrame:
     )
     return g.select(
         F.col("one_time_customers").cast("bigint"),
-        pct_2dp(F.col("one_time_customers"), F.col("_all")).alias("one_time_pct"),
+        pct_2dp("one_time_customers", "_all").alias("one_time_pct"),
         F.col("repeat_customers").cast("bigint"),
-        pct_2dp(F.col("repeat_customers"), F.col("_all")).alias("repeat_pct"),
+        pct_2dp("repeat_customers", "_all").alias("repeat_pct"),
     )
 
 
@@ -287,8 +280,8 @@ def nps_by_category(base: DataFrame, min_reviews: int = 50) -> DataFrame:
     return g.where(F.col("review_rows") >= min_reviews).select(
         "category",
         "review_rows",
-        round_ratio(F.col("_ss"), F.col("_sn")).alias("avg_score"),
-        round_ratio(F.col("_pr") - F.col("_de"), F.col("review_rows"), scale=1, factor=100).alias("nps"),
+        round_ratio("_ss", "_sn").alias("avg_score"),
+        round_ratio("_pr - _de", "review_rows", scale=1, factor=100).alias("nps"),
     )
 
 
@@ -378,7 +371,7 @@ def category_penetration(base: DataFrame) -> DataFrame:
         "category",
         "order_rows",
         "state_rows",
-        pct_2dp(F.col("order_rows"), F.col("state_rows")).alias("share_pct"),
+        pct_2dp("order_rows", "state_rows").alias("share_pct"),
     )
 
 
@@ -500,55 +493,71 @@ def kpi_scorecard(
 ) -> DataFrame:
     """Marketing scorecard: one row per (section, indicator) with a number and/or a text.
 
-    Each indicator is a one-row aggregate of a mart table, so the union stays tiny.
+    Every input is reduced to one row, the rows are joined side by side (each a
+    single row, so the join is one row) and the wide row is exploded into
+    indicator rows: each mart is computed once.
     """
-
-    def row(df: DataFrame, section: str, indicator: str, value: Column | None, text: Column | None = None):
-        return df.select(
+    st = F.col("delivery_status")
+    late = lateness.agg(
+        F.max(F.when(st == ON_TIME_LABEL, F.col("avg_score"))).alias("on_time_score"),
+        F.max(F.when(st == LATE_LABEL, F.col("avg_score"))).alias("late_score"),
+    )
+    cats = categories.agg(
+        F.sum(cents("revenue")).alias("cat_revenue"),
+        F.sum("order_rows").alias("cat_rows"),
+        F.min_by(F.struct("category", "revenue"), F.struct(-F.col("revenue"), F.col("category"))).alias("top_cat"),
+    )
+    states = geo.where(F.col("customer_state").isNotNull()).agg(
+        F.min_by(
+            F.struct("customer_state", "revenue"), F.struct(-F.col("revenue"), F.col("customer_state"))
+        ).alias("top_state")
+    )
+    pairs = affinity.agg(
+        F.min_by(
+            F.struct(F.concat_ws(" + ", "category_1", "category_2").alias("pair"), "orders_together"),
+            F.struct(-F.col("orders_together"), F.col("category_1"), F.col("category_2")),
+        ).alias("top_pair")
+    )
+    wide = (
+        satisfaction.crossJoin(late)
+        .crossJoin(cats)
+        .crossJoin(states)
+        .crossJoin(repeat)
+        .crossJoin(latest)
+        .crossJoin(nps_sum)
+        .crossJoin(pairs)
+    )
+
+    def row(section: str, indicator: str, value=None, text=None) -> Column:
+        return F.struct(
             F.lit(section).alias("section"),
             F.lit(indicator).alias("indicator"),
-            (value if value is not None else F.lit(None)).cast("double").alias("value"),
-            (text if text is not None else F.lit(None)).cast("string").alias("text"),
+            (F.lit(None) if value is None else value).cast("double").alias("value"),
+            (F.lit(None) if text is None else text).cast("string").alias("text"),
         )
 
-    on_time = lateness.agg(F.max(F.when(F.col("delivery_status") == ON_TIME_LABEL, F.col("avg_score"))).alias("s"))
-    late = lateness.agg(F.max(F.when(F.col("delivery_status") == LATE_LABEL, F.col("avg_score"))).alias("s"))
-    gap = on_time.crossJoin(late.select(F.col("s").alias("l"))).select((F.col("s") - F.col("l")).alias("g"))
-    cat_tot = categories.agg(F.sum(cents("revenue")).alias("r"), F.sum("order_rows").alias("n"))
-    top_cat = categories.orderBy(F.desc("revenue"), "category").limit(1)
-    top_state = geo.where(F.col("customer_state").isNotNull()).orderBy(F.desc("revenue"), "customer_state").limit(1)
-    top_pair = affinity.orderBy(F.desc("orders_together"), "category_1", "category_2").limit(1)
-    people = repeat.select((F.col("one_time_customers") + F.col("repeat_customers")).alias("n"))
-    parts = [
-        row(satisfaction, "satisfaction", "avg_score", F.col("avg_score")),
-        row(satisfaction, "satisfaction", "review_count", F.col("review_count")),
-        row(on_time, "satisfaction", "on_time_avg_score", F.col("s")),
-        row(late, "satisfaction", "late_avg_score", F.col("s")),
-        row(gap, "satisfaction", "on_time_minus_late_score", F.col("g")),
-        row(cat_tot, "revenue", "total_revenue", from_cents(F.col("r"))),
-        row(cat_tot, "revenue", "order_rows", F.col("n")),
-        row(cat_tot, "revenue", "revenue_per_row", round_ratio(F.col("r"), F.col("n") * 100)),
-        row(top_cat, "revenue", "top_category", F.col("revenue"), F.col("category")),
-        row(top_state, "geography", "top_state", F.col("revenue"), F.col("customer_state")),
-        row(people, "customers", "people", F.col("n")),
-        row(repeat, "customers", "one_time_customers", F.col("one_time_customers")),
-        row(repeat, "customers", "one_time_pct", F.col("one_time_pct")),
-        row(repeat, "customers", "repeat_customers", F.col("repeat_customers")),
-        row(repeat, "customers", "repeat_pct", F.col("repeat_pct")),
-        row(latest, "acquisition", "last_month_new_customers", F.col("last_new_customers"), F.col("last_acquisition_month")),
-        row(latest, "acquisition", "mean_new_customers", F.col("mean_new_customers")),
-        row(nps_sum, "nps", "mean_nps", F.col("mean_nps")),
-        row(nps_sum, "nps", "excellent_categories", F.col("excellent_categories")),
-        row(nps_sum, "nps", "critical_categories", F.col("critical_categories")),
-        row(
-            top_pair,
-            "affinity",
-            "top_pair",
-            F.col("orders_together"),
-            F.concat_ws(" + ", "category_1", "category_2"),
-        ),
+    c = F.col
+    indicators = [
+        row("satisfaction", "avg_score", c("avg_score")),
+        row("satisfaction", "review_count", c("review_count")),
+        row("satisfaction", "on_time_avg_score", c("on_time_score")),
+        row("satisfaction", "late_avg_score", c("late_score")),
+        row("satisfaction", "on_time_minus_late_score", c("on_time_score") - c("late_score")),
+        row("revenue", "total_revenue", from_cents(c("cat_revenue"))),
+        row("revenue", "order_rows", c("cat_rows")),
+        row("revenue", "revenue_per_row", round_ratio(c("cat_revenue"), c("cat_rows") * 100)),
+        row("revenue", "top_category", c("top_cat.revenue"), c("top_cat.category")),
+        row("geography", "top_state", c("top_state.revenue"), c("top_state.customer_state")),
+        row("customers", "people", c("one_time_customers") + c("repeat_customers")),
+        row("customers", "one_time_customers", c("one_time_customers")),
+        row("customers", "one_time_pct", c("one_time_pct")),
+        row("customers", "repeat_customers", c("repeat_customers")),
+        row("customers", "repeat_pct", c("repeat_pct")),
+        row("acquisition", "last_month_new_customers", c("last_new_customers"), c("last_acquisition_month")),
+        row("acquisition", "mean_new_customers", c("mean_new_customers")),
+        row("nps", "mean_nps", c("mean_nps")),
+        row("nps", "excellent_categories", c("excellent_categories")),
+        row("nps", "critical_categories", c("critical_categories")),
+        row("affinity", "top_pair", c("top_pair.orders_together"), c("top_pair.pair")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return wide.select(F.explode(F.array(*indicators)).alias("r")).select("r.*")

@@ -239,7 +239,7 @@ def quality_report(
         F.lit("uniqueness").alias("check"),
         "table_name",
         F.col("key_name").alias("column_name"),
-        pct_2dp(F.col("surplus_rows"), F.col("rows")).alias("metric_pct"),
+        pct_2dp("surplus_rows", "rows").alias("metric_pct"),
         (F.col("surplus_rows") == 0).alias("passed"),
     )
     return a.unionByName(b).unionByName(c).unionByName(d)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import marketing as mk
 from feira.plans.inputs import silver
+from feira.sources.tables import ensure_shared_dir
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
@@ -163,9 +164,15 @@ def latest_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """The marketing scorecard."""
+    """The marketing scorecard.
+
+    Eight marts feed it, six of them from the joined base. The base is
+    checkpointed once (written to the shared checkpoint folder, lineage cut) so
+    that each mart scans it instead of recomputing its joins.
+    """
     s = silver(spark, root)
-    base = mk.order_lines_base(s)
+    ensure_shared_dir(spark)
+    base = mk.order_lines_base(s).checkpoint()
     loyalty = mk.loyalty_by_person(base)
     nps = mk.nps_by_category(base)
     heads = mk.delivered_heads(s.orders, s.customers)

@@ -1,20 +1,20 @@
 """Zone jobs: raw -> bronze -> silver -> gold marts, each a sequence of full-overwrite writes.
 
-Each zone reads only what the zone before it wrote. Every job returns a lazy
-DataFrame with one row per written table and its row count, read back from the
-written files (Parquet answers a count from its footers). Tables that several
-outputs share (revenue lines, the marketing base) are persisted once for the
-job and released at its end; a lost executor only recomputes its blocks.
+Each zone reads only what the zone before it wrote. Every job returns a small
+DataFrame with one row per written table and its row count, observed while the
+table was written. Independent tables of a step are written by a few concurrent
+Spark jobs. Tables that several outputs share (revenue lines, the marketing
+base) are persisted once for the job and released at its end; a lost executor
+only recomputes its blocks.
 """
 
 from __future__ import annotations
 
-import tempfile
+from concurrent.futures import ThreadPoolExecutor
 import uuid
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators import accounting as ac
@@ -22,7 +22,7 @@ from feira.operators import logistics as lg
 from feira.operators import marketing as mk
 from feira.operators.cleaning import Silver
 from feira.sources import schemas
-from feira.sources.tables import RawTables, read_zone, shared_dir, write_table
+from feira.sources.tables import RawTables, ensure_shared_dir, read_zone, write_table
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
@@ -59,22 +59,34 @@ class StepFailed(RuntimeError):
     """A zone step failed; the message names the step and the table."""
 
 
-def _counts(spark: SparkSession, root: str, names: list[str], zone: str | None = None) -> DataFrame:
-    frames = []
-    for n in names:
-        cols = [F.lit(n).alias("table_name"), F.col("row_count")]
-        if zone is not None:
-            cols.insert(0, F.lit(zone).alias("zone"))
-        frames.append(spark.read.parquet(f"{root}/{n}").agg(F.count(F.lit(1)).alias("row_count")).select(*cols))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+WRITERS = 4
 
 
-def _write_all(tables: dict[str, DataFrame], root: str, step: str) -> None:
-    for name, df in tables.items():
-        try:
-            write_table(df, f"{root}/{name}")
-        except Exception as e:
-            raise StepFailed(f"{step}: writing {name} failed: {e}") from e
+def _report(spark: SparkSession, counts: dict[str, int], zone: str | None = None) -> DataFrame:
+    """One row per written table with the row count observed while writing it."""
+    rows = [((zone,) if zone else ()) + (name, int(n)) for name, n in counts.items()]
+    schema = ("zone string, " if zone else "") + "table_name string, row_count bigint"
+    return spark.createDataFrame(rows, schema)
+
+
+def _write_one(name: str, df: DataFrame, root: str, step: str) -> int:
+    seen = Observation(f"{step}-{name}")
+    try:
+        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+    except Exception as e:
+        raise StepFailed(f"{step}: writing {name} failed: {e}") from e
+    return seen.get["rows"]
+
+
+def _write_all(tables: dict[str, DataFrame], root: str, step: str, writers: int = WRITERS) -> dict[str, int]:
+    """Write independent tables, up to ``writers`` Spark jobs at a time; return their row counts.
+
+    Small writes are dominated by scheduling latency, so running a few
+    concurrently keeps the cluster busy; each write is still one ordinary job.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
+        futures = {name: pool.submit(_write_one, name, df, root, step) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 class _Bronze:
@@ -105,18 +117,13 @@ def _read_bronze(spark: SparkSession, bronze_root: str) -> _Bronze:
     return _Bronze(spark, bronze_root)
 
 
-def build_bronze(spark: SparkSession, raw_root: str, bronze_root: str, fmt: str = "parquet") -> DataFrame:
-    """Store the nine raw tables unchanged as bronze Parquet tables (full overwrite)."""
+def _bronze(spark: SparkSession, raw_root: str, bronze_root: str, fmt: str = "parquet") -> dict[str, int]:
     raw = RawTables(spark, raw_root, fmt)
-    _write_all({schemas.BRONZE_NAMES[n]: raw.table(n) for n in schemas.RAW}, bronze_root, "bronze")
-    return _counts(spark, bronze_root, BRONZE)
+    return _write_all({schemas.BRONZE_NAMES[n]: raw.table(n) for n in schemas.RAW}, bronze_root, "bronze")
 
 
-def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
-    """Clean the bronze tables into the nine silver tables (full overwrite)."""
-    silver = Silver.from_raw(_read_bronze(spark, bronze_root))
-    _write_all(silver.tables(), silver_root, "silver")
-    return _counts(spark, silver_root, SILVER)
+def _silver(spark: SparkSession, bronze_root: str, silver_root: str) -> dict[str, int]:
+    return _write_all(Silver.from_raw(_read_bronze(spark, bronze_root)).tables(), silver_root, "silver")
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> Silver:
@@ -124,50 +131,47 @@ def read_silver(spark: SparkSession, silver_root: str) -> Silver:
     return Silver.from_tables(read_zone(spark, silver_root, SILVER))
 
 
-def build_gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Write the eleven accounting tables from written silver tables."""
+def _gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     s = read_silver(spark, silver_root)
+    counts: dict[str, int] = {}
     lines = ac.revenue_lines(s.items, s.orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lines.count()
         segments = {
             f"revenue_{seg}": lines.where(F.col("segment") == seg).drop("segment")
             for seg in ("delivered", "in_transit", "excluded")
         }
-        _write_all(segments, gold_root, "gold_accounting")
+        counts.update(_write_all(segments, gold_root, "gold_accounting"))
     finally:
         lines.unpersist()
-    by_state = ac.payments_by_customer_state(s.payments, s.orders, s.customers)
-    _write_all(
-        {
-            "monthly_revenue": ac.monthly_revenue(
-                spark.read.parquet(f"{gold_root}/revenue_delivered").withColumn("segment", F.lit("delivered"))
-            ),
-            "payment_breakdown": ac.payment_breakdown(s.payments),
-            "installments_by_type": ac.installments_by_type(s.payments),
-            "payments_by_customer_state": by_state,
-        },
-        gold_root,
-        "gold_accounting",
+    delivered = spark.read.parquet(f"{gold_root}/revenue_delivered").withColumn("segment", F.lit("delivered"))
+    counts.update(
+        _write_all(
+            {
+                "monthly_revenue": ac.monthly_revenue(delivered),
+                "payment_breakdown": ac.payment_breakdown(s.payments),
+                "installments_by_type": ac.installments_by_type(s.payments),
+                "payments_by_customer_state": ac.payments_by_customer_state(s.payments, s.orders, s.customers),
+                "revenue_by_seller_state": ac.revenue_by_seller_state(s.items, s.sellers),
+                "top_sellers": ac.top_sellers(s.items, s.orders, s.sellers),
+                "revenue_by_category": ac.revenue_by_category(s.items, s.products, s.translation),
+            },
+            gold_root,
+            "gold_accounting",
+        )
     )
-    _write_all(
-        {
-            "payments_by_customer_region": ac.payments_by_customer_region(
-                spark.read.parquet(f"{gold_root}/payments_by_customer_state")
-            ),
-            "revenue_by_seller_state": ac.revenue_by_seller_state(s.items, s.sellers),
-            "top_sellers": ac.top_sellers(s.items, s.orders, s.sellers),
-            "revenue_by_category": ac.revenue_by_category(s.items, s.products, s.translation),
-        },
-        gold_root,
-        "gold_accounting",
+    by_state = spark.read.parquet(f"{gold_root}/payments_by_customer_state")
+    counts.update(
+        _write_all(
+            {"payments_by_customer_region": ac.payments_by_customer_region(by_state)}, gold_root, "gold_accounting"
+        )
     )
-    return _counts(spark, gold_root, ACCOUNTING)
+    return {n: counts[n] for n in ACCOUNTING}
 
 
-def build_gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Write the four logistics tables from written silver tables."""
+def _gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     s = read_silver(spark, silver_root)
-    _write_all(
+    return _write_all(
         {
             "delivery_delays": lg.delivery_delays(s.orders),
             "performance_by_state": lg.performance_by_state(s.orders, s.customers),
@@ -177,15 +181,14 @@ def build_gold_logistics(spark: SparkSession, silver_root: str, gold_root: str)
         gold_root,
         "gold_logistics",
     )
-    return _counts(spark, gold_root, LOGISTICS)
 
 
-def build_gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Write the eleven marketing tables; the joined base is built once and shared."""
+def _gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     s = read_silver(spark, silver_root)
     base = mk.order_lines_base(s).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_all(
+        base.count()
+        return _write_all(
             {
                 "satisfaction_overall": mk.satisfaction_overall(s.reviews, s.orders),
                 "satisfaction_by_lateness": mk.satisfaction_by_lateness(base),
@@ -204,7 +207,36 @@ def build_gold_marketing(spark: SparkSession, silver_root: str, gold_root: str)
         )
     finally:
         base.unpersist()
-    return _counts(spark, gold_root, MARKETING)
+
+
+def build_bronze(spark: SparkSession, raw_root: str, bronze_root: str, fmt: str = "parquet") -> DataFrame:
+    """Store the nine raw tables unchanged as bronze Parquet tables (full overwrite)."""
+    return _report(spark, _bronze(spark, raw_root, bronze_root, fmt))
+
+
+def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
+    """Clean the bronze tables into the nine silver tables (full overwrite)."""
+    return _report(spark, _silver(spark, bronze_root, silver_root))
+
+
+def build_gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
+    """Write the eleven accounting tables from written silver tables.
+
+    The revenue lines are persisted once for the three segment tables; monthly
+    revenue is computed from the written delivered lines and the regions from the
+    written state table.
+    """
+    return _report(spark, _gold_accounting(spark, silver_root, gold_root))
+
+
+def build_gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
+    """Write the four logistics tables from written silver tables."""
+    return _report(spark, _gold_logistics(spark, silver_root, gold_root))
+
+
+def build_gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
+    """Write the eleven marketing tables; the joined base is built once, persisted and shared."""
+    return _report(spark, _gold_marketing(spark, silver_root, gold_root))
 
 
 def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -213,27 +245,24 @@ def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parqu
     Stops at the first failing step and raises :class:`StepFailed` naming it.
     A rerun overwrites every table, so it gives the same tables as a clean run.
     """
-    bronze, silver = f"{out_root}/bronze", f"{out_root}/silver"
+    bronze, silver, gold = f"{out_root}/bronze", f"{out_root}/silver", f"{out_root}/gold"
     steps = [
-        ("bronze", lambda: build_bronze(spark, raw_root, bronze, fmt), bronze, BRONZE),
-        ("silver", lambda: build_silver(spark, bronze, silver), silver, SILVER),
-        ("gold_accounting", lambda: build_gold_accounting(spark, silver, f"{out_root}/gold/accounting"),
-         f"{out_root}/gold/accounting", ACCOUNTING),
-        ("gold_logistics", lambda: build_gold_logistics(spark, silver, f"{out_root}/gold/logistics"),
-         f"{out_root}/gold/logistics", LOGISTICS),
-        ("gold_marketing", lambda: build_gold_marketing(spark, silver, f"{out_root}/gold/marketing"),
-         f"{out_root}/gold/marketing", MARKETING),
+        ("bronze", lambda: _bronze(spark, raw_root, bronze, fmt)),
+        ("silver", lambda: _silver(spark, bronze, silver)),
+        ("gold_accounting", lambda: _gold_accounting(spark, silver, f"{gold}/accounting")),
+        ("gold_logistics", lambda: _gold_logistics(spark, silver, f"{gold}/logistics")),
+        ("gold_marketing", lambda: _gold_marketing(spark, silver, f"{gold}/marketing")),
     ]
-    reports = []
-    for zone, run, root, names in steps:
+    rows = []
+    for zone, run in steps:
         try:
-            run()
+            counts = run()
         except StepFailed:
             raise
         except Exception as e:
             raise StepFailed(f"{zone} failed: {e}") from e
-        reports.append(_counts(spark, root, names, zone))
-    return reduce(lambda a, b: a.unionByName(b), reports)
+        rows += [(zone, name, int(n)) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "zone string, table_name string, row_count bigint")
 
 
 # --- jobs over a folder of raw tables --------------------------------------------
@@ -242,18 +271,10 @@ def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parqu
 def run_root(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the cluster's shared folder.
 
-    The shared folder is the session's checkpoint directory. A local-mode session
-    without one (a single JVM, whose executor threads share the local disk) gets
-    a fresh temporary checkpoint directory first.
+    The shared folder is the session's checkpoint directory (see
+    :func:`feira.sources.tables.ensure_shared_dir`).
     """
-    try:
-        base = shared_dir(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
-        base = shared_dir(spark)
-    return f"{base}/{job}-{uuid.uuid4().hex[:16]}"
+    return f"{ensure_shared_dir(spark)}/{job}-{uuid.uuid4().hex[:16]}"
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -145,3 +145,20 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
+
+
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared folder; a local-mode session without one gets a fresh temporary one.
+
+    In local mode all executor threads share one machine's disk, so a temporary
+    folder is visible to every task; on a cluster the setting must be given.
+    """
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
+        return shared_dir(spark)

@@ -174,8 +174,8 @@ def monthly_revenue_view(per_order: DataFrame) -> DataFrame:
     )
     return g.select(
         "month",
-        from_cents(F.col("_p")).alias("product_revenue"),
-        from_cents(F.col("_f")).alias("freight_total"),
+        from_cents("_p").alias("product_revenue"),
+        from_cents("_f").alias("freight_total"),
         from_cents(F.col("_p") + F.col("_f")).alias("total_revenue"),
     ).orderBy("month")
 
