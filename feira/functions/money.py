@@ -84,6 +84,11 @@ def pct_2dp(part: Column | str, whole: Column | str) -> Column:
     return round_ratio(part, whole, scale=2, factor=100)
 
 
+def pct_2dp_sql(part: str, whole: str) -> str:
+    """SQL text of :func:`pct_2dp` for SQL expressions ``part`` and ``whole``."""
+    return f"({_half_up_sql(f'CAST(({_sql(part)}) AS {_WIDE}) * 10000', whole)} / 100.0D)"
+
+
 def ratio(num: Column, den: Column) -> Column:
     """Unrounded num / den as double; NULL when den is 0 (no ANSI error)."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -58,18 +58,19 @@ def column_profile(items: DataFrame) -> DataFrame:
 
 
 def null_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """NULLs per column of every table, with the table's rows and column count."""
+    """NULLs per column of every table, with the table's rows and column count (one scan per table)."""
     frames = []
     for name, df in tables.items():
         cols = df.columns
-        one = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        counts = [f"count_if(`{c}` IS NULL) AS `{c}`" for c in cols]
+        one = df.selectExpr("count(1) AS _rows", *counts)
         frames.append(
-            one.unpivot(["_rows"], cols, "column_name", "null_count").select(
-                F.lit(name).alias("table_name"),
+            one.unpivot(["_rows"], cols, "column_name", "null_count").selectExpr(
+                f"'{name}' AS table_name",
                 "column_name",
-                F.col("null_count").cast("bigint").alias("null_count"),
-                F.col("_rows").alias("total_rows"),
-                F.lit(len(cols)).cast("bigint").alias("column_count"),
+                "CAST(null_count AS BIGINT) AS null_count",
+                "_rows AS total_rows",
+                f"CAST({len(cols)} AS BIGINT) AS column_count",
             )
         )
     return _union(frames)
@@ -79,16 +80,10 @@ def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct whole rows and their difference per table (NULL equals NULL)."""
     frames = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        groups = df.groupBy(*df.columns).agg(F.expr("count(1) AS _c"))
         frames.append(
-            groups.agg(
-                F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("total_rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "total_rows",
-                "distinct_rows",
-                (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+            groups.selectExpr("CAST(coalesce(sum(_c), 0) AS BIGINT) AS total_rows", "count(1) AS distinct_rows").selectExpr(
+                f"'{name}' AS table_name", "total_rows", "distinct_rows", "total_rows - distinct_rows AS duplicate_rows"
             )
         )
     return _union(frames)

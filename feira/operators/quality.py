@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.money import pct_2dp
+from feira.functions.money import pct_2dp, pct_2dp_sql
 from feira.functions.vocab import ORDER_STATUSES, PAYMENT_TYPES, STATES
 
 
@@ -39,85 +39,89 @@ COMPLETENESS_LIMITS = [
 ]
 
 
-def completeness_check(tables: dict[str, DataFrame], limits=COMPLETENESS_LIMITS) -> DataFrame:
-    """NULL percent of each checked column against its limit (one scan per table)."""
-    by_table: dict[str, list] = {}
-    for t, c, lim in limits:
-        by_table.setdefault(t, []).append((c, lim))
-    frames = []
-    for t, cols in by_table.items():
-        one = tables[t].agg(
-            F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c, _ in cols]
-        )
-        for c, lim in cols:
-            nulls, rows = F.col(c), F.col("_rows")
-            passed = (nulls == 0) if lim == 0 else (nulls * 100 < F.lit(lim) * rows)
-            frames.append(
-                one.select(
-                    F.lit(t).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    pct_2dp(nulls, rows).alias("null_pct"),
-                    F.lit(float(lim)).alias("limit_pct"),
-                    passed.alias("passed"),
-                )
-            )
-    return _union(frames)
+def _in(column: str, values) -> str:
+    return f"{column} IN ({', '.join(repr(v) for v in values)})"
 
 
-def _between(c: Column, lo, hi, lo_open=False, hi_open=False) -> Column:
-    left = (c > lo) if lo_open else (c >= lo)
-    right = (c < hi) if hi_open else (c <= hi)
-    return left & right
+def validity_rules() -> list[tuple[str, str, str]]:
+    """(table, column, SQL predicate) for each documented validity rule."""
+    return [
+        ("shop_orders", "order_status", _in("order_status", ORDER_STATUSES)),
+        ("order_payments", "payment_type", _in("payment_type", PAYMENT_TYPES)),
+        ("customers", "customer_state", _in("customer_state", STATES)),
+        ("sellers", "seller_state", _in("seller_state", STATES)),
+        ("geolocation", "geolocation_state", _in("geolocation_state", STATES)),
+        ("customers", "customer_zip_code_prefix", "customer_zip_code_prefix BETWEEN 1 AND 99999"),
+        ("sellers", "seller_zip_code_prefix", "seller_zip_code_prefix BETWEEN 1 AND 99999"),
+        ("geolocation", "geolocation_zip_code_prefix", "geolocation_zip_code_prefix BETWEEN 1 AND 99999"),
+        ("order_items", "price", "price > 0 AND price < 10000"),
+        ("order_items", "freight_value", "freight_value >= 0 AND freight_value < 500"),
+        ("products", "product_weight_g", "product_weight_g > 0 AND product_weight_g < 150000"),
+        ("order_payments", "payment_value", "payment_value > 0"),
+        ("order_reviews", "review_score", _in("review_score", ["1", "2", "3", "4", "5"])),
+        ("geolocation", "geolocation_lat", "geolocation_lat BETWEEN -33.7D AND 5.2D"),
+        ("geolocation", "geolocation_lng", "geolocation_lng BETWEEN -73.9D AND -34.8D"),
+    ]
 
 
-def validity_rules() -> list[tuple[str, str, Column]]:
-    """(table, column, predicate) for each documented validity rule."""
-    def zip_ok(c: str) -> Column:
-        return _between(F.col(c), 1, 99999)
+def table_stats(tables: dict[str, DataFrame], limits=COMPLETENESS_LIMITS, rules=None) -> dict[str, DataFrame]:
+    """One aggregate row per table with every count the completeness and validity checks need.
 
-    return [
-        ("shop_orders", "order_status", F.col("order_status").isin(*ORDER_STATUSES)),
-        ("order_payments", "payment_type", F.col("payment_type").isin(*PAYMENT_TYPES)),
-        ("customers", "customer_state", F.col("customer_state").isin(*STATES)),
-        ("sellers", "seller_state", F.col("seller_state").isin(*STATES)),
-        ("geolocation", "geolocation_state", F.col("geolocation_state").isin(*STATES)),
-        ("customers", "customer_zip_code_prefix", zip_ok("customer_zip_code_prefix")),
-        ("sellers", "seller_zip_code_prefix", zip_ok("seller_zip_code_prefix")),
-        ("geolocation", "geolocation_zip_code_prefix", zip_ok("geolocation_zip_code_prefix")),
-        ("order_items", "price", _between(F.col("price"), 0, 10000, lo_open=True, hi_open=True)),
-        ("order_items", "freight_value", _between(F.col("freight_value"), 0, 500, hi_open=True)),
-        ("products", "product_weight_g", _between(F.col("product_weight_g"), 0, 150000, lo_open=True, hi_open=True)),
-        ("order_payments", "payment_value", F.col("payment_value") > 0),
-        ("order_reviews", "review_score", F.col("review_score").isin("1", "2", "3", "4", "5")),
-        ("geolocation", "geolocation_lat", _between(F.col("geolocation_lat"), -33.7, 5.2)),
-        ("geolocation", "geolocation_lng", _between(F.col("geolocation_lng"), -73.9, -34.8)),
+    Each table is scanned once: row count, NULLs of the completeness columns,
+    and non-NULL and valid values of the validity columns.
+    """
+    rules = validity_rules() if rules is None else rules
+    aggs: dict[str, list[str]] = {}
+    for t, c, _ in limits:
+        aggs.setdefault(t, []).append(f"count_if({c} IS NULL) AS {c}__nulls")
+    for t, c, pred in rules:
+        aggs.setdefault(t, []).extend([f"count({c}) AS {c}__n", f"count_if({c} IS NOT NULL AND ({pred})) AS {c}__ok"])
+    return {t: tables[t].selectExpr("count(1) AS _rows", *cols) for t, cols in aggs.items()}
+
+
+def _rows_per_table(stats: dict[str, DataFrame], specs: list[tuple[str, str]], row) -> DataFrame:
+    """One output row per (table, column) spec, built from the table's one-row stats.
+
+    All rows of a table come from a single projection of its stats row.
+    """
+    by_table: dict[str, list[str]] = {}
+    for t, c in specs:
+        by_table.setdefault(t, []).append(c)
+    frames = [
+        stats[t].selectExpr(f"inline(array({', '.join(row(t, c) for c in cols)}))") for t, cols in by_table.items()
     ]
+    return _union(frames)
+
 
+def completeness_check(tables: dict[str, DataFrame], limits=COMPLETENESS_LIMITS, stats=None) -> DataFrame:
+    """NULL percent of each checked column against its limit (one scan per table)."""
+    stats = table_stats(tables, limits, rules=[]) if stats is None else stats
+    limit_of = {(t, c): lim for t, c, lim in limits}
+
+    def row(t: str, c: str) -> str:
+        lim = limit_of[(t, c)]
+        passed = f"{c}__nulls = 0" if lim == 0 else f"{c}__nulls * 100 < {lim} * _rows"
+        return (
+            f"named_struct('table_name', '{t}', 'column_name', '{c}', "
+            f"'null_pct', {pct_2dp_sql(f'{c}__nulls', '_rows')}, "
+            f"'limit_pct', CAST({lim} AS DOUBLE), 'passed', {passed})"
+        )
+
+    return _rows_per_table(stats, [(t, c) for t, c, _ in limits], row)
 
-def validity_check(tables: dict[str, DataFrame], rules=None) -> DataFrame:
+
+def validity_check(tables: dict[str, DataFrame], rules=None, stats=None) -> DataFrame:
     """Percent of non-NULL values passing each rule (one scan per table)."""
     rules = validity_rules() if rules is None else rules
-    by_table: dict[str, list] = {}
-    for t, c, pred in rules:
-        by_table.setdefault(t, []).append((c, pred))
-    frames = []
-    for t, cols in by_table.items():
-        aggs = []
-        for c, pred in cols:
-            aggs += [F.count(c).alias(f"{c}__n"), F.count_if(F.col(c).isNotNull() & pred).alias(f"{c}__ok")]
-        one = tables[t].agg(*aggs)
-        for c, _ in cols:
-            n, ok = F.col(f"{c}__n"), F.col(f"{c}__ok")
-            frames.append(
-                one.select(
-                    F.lit(t).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    n.alias("checked_rows"),
-                    ok.alias("valid_rows"),
-                    pct_2dp(ok, n).alias("valid_pct"),
-                )
-            )
-    return _union(frames)
+    stats = table_stats(tables, limits=[], rules=rules) if stats is None else stats
+
+    def row(t: str, c: str) -> str:
+        return (
+            f"named_struct('table_name', '{t}', 'column_name', '{c}', 'checked_rows', {c}__n, "
+            f"'valid_rows', {c}__ok, 'valid_pct', {pct_2dp_sql(f'{c}__ok', f'{c}__n')})"
+        )
+
+    return _rows_per_table(stats, [(t, c) for t, c, _ in rules], row)
 
 
 # (child table, child column, parent table, parent column, limit percent or None).
@@ -131,32 +135,34 @@ RELATIONS = [
 
 
 def referential_integrity(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
-    """Share of child rows with a non-NULL key whose key exists in the parent."""
+    """Share of child rows with a non-NULL key whose key exists in the parent.
+
+    Child rows are counted per key first, so a hot key is one row when it meets
+    the parent's distinct keys.
+    """
     frames = []
     for child, ck, parent, pk, lim in relations:
-        per_key = tables[child].where(F.col(ck).isNotNull()).groupBy(F.col(ck).alias("_k")).agg(
-            F.count(F.lit(1)).alias("_c")
-        )
-        keys = tables[parent].select(F.col(pk).alias("_k")).distinct().withColumn("_hit", F.lit(1))
-        joined = per_key.join(keys, "_k", "left").agg(
-            F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("_hit") == 1, F.col("_c"))), F.lit(0)).cast("bigint").alias("matched_rows"),
-        )
-        m, n = F.col("matched_rows"), F.col("child_rows")
+        per_key = tables[child].where(f"{ck} IS NOT NULL").groupBy(F.col(ck).alias("_k")).agg(F.expr("count(1) AS _c"))
+        keys = tables[parent].selectExpr(f"{pk} AS _k").distinct().selectExpr("_k", "1 AS _hit")
         if lim is None:
-            passed = F.lit(None).cast("boolean")
+            passed = "CAST(NULL AS BOOLEAN)"
         elif lim >= 100:
-            passed = m >= n
+            passed = "matched_rows >= child_rows"
         else:
-            passed = m * 100 > F.lit(lim) * n
+            passed = f"matched_rows * 100 > {lim} * child_rows"
         frames.append(
-            joined.select(
-                F.lit(f"{child}.{ck}>{parent}").alias("relation"),
+            per_key.join(keys, "_k", "left")
+            .selectExpr(
+                "CAST(coalesce(sum(_c), 0) AS BIGINT) AS child_rows",
+                "CAST(coalesce(sum(CASE WHEN _hit = 1 THEN _c END), 0) AS BIGINT) AS matched_rows",
+            )
+            .selectExpr(
+                f"'{child}.{ck}>{parent}' AS relation",
                 "child_rows",
                 "matched_rows",
-                pct_2dp(m, n).alias("match_pct"),
-                F.lit(None if lim is None else float(lim)).cast("double").alias("limit_pct"),
-                passed.alias("passed"),
+                f"{pct_2dp_sql('matched_rows', 'child_rows')} AS match_pct",
+                f"CAST({'NULL' if lim is None else lim} AS DOUBLE) AS limit_pct",
+                f"{passed} AS passed",
             )
         )
     return _union(frames)
@@ -179,21 +185,20 @@ def key_uniqueness(tables: dict[str, DataFrame], keys=KEYS) -> DataFrame:
     """Rows, distinct keys, keys held by several rows and surplus rows per checked key."""
     frames = []
     for t, cols in keys:
-        nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        per = tables[t].where(nonnull).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-        one = per.agg(
-            F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.count_if(F.col("_c") > 1).alias("duplicated_keys"),
-        )
+        nonnull = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        per = tables[t].where(nonnull).groupBy(*cols).agg(F.expr("count(1) AS _c"))
         frames.append(
-            one.select(
-                F.lit(t).alias("table_name"),
-                F.lit(",".join(cols)).alias("key_name"),
+            per.selectExpr(
+                "CAST(coalesce(sum(_c), 0) AS BIGINT) AS rows",
+                "count(1) AS distinct_keys",
+                "count_if(_c > 1) AS duplicated_keys",
+            ).selectExpr(
+                f"'{t}' AS table_name",
+                f"'{','.join(cols)}' AS key_name",
                 "rows",
                 "distinct_keys",
                 "duplicated_keys",
-                (F.col("rows") - F.col("distinct_keys")).alias("surplus_rows"),
+                "rows - distinct_keys AS surplus_rows",
             )
         )
     return _union(frames)
@@ -217,29 +222,30 @@ def quality_report(
     completeness: DataFrame, validity: DataFrame, integrity: DataFrame, uniqueness: DataFrame
 ) -> DataFrame:
     """The four quality results as one table with a metric and pass/fail."""
-    a = completeness.select(
-        F.lit("completeness").alias("check"), "table_name", "column_name", F.col("null_pct").alias("metric_pct"), "passed"
-    )
-    b = validity.select(
-        F.lit("validity").alias("check"),
-        "table_name",
-        "column_name",
-        F.col("valid_pct").alias("metric_pct"),
-        F.lit(None).cast("boolean").alias("passed"),
-    )
-    rel = F.col("relation")
-    c = integrity.select(
-        F.lit("integrity").alias("check"),
-        F.substring_index(F.substring_index(rel, ">", 1), ".", 1).alias("table_name"),
-        rel.alias("column_name"),
-        F.col("match_pct").alias("metric_pct"),
-        "passed",
-    )
-    d = uniqueness.select(
-        F.lit("uniqueness").alias("check"),
-        "table_name",
-        F.col("key_name").alias("column_name"),
-        pct_2dp("surplus_rows", "rows").alias("metric_pct"),
-        (F.col("surplus_rows") == 0).alias("passed"),
+    return (
+        completeness.selectExpr("'completeness' AS `check`", "table_name", "column_name", "null_pct AS metric_pct", "passed")
+        .unionByName(
+            validity.selectExpr(
+                "'validity' AS `check`", "table_name", "column_name", "valid_pct AS metric_pct",
+                "CAST(NULL AS BOOLEAN) AS passed",
+            )
+        )
+        .unionByName(
+            integrity.selectExpr(
+                "'integrity' AS `check`",
+                "substring_index(substring_index(relation, '>', 1), '.', 1) AS table_name",
+                "relation AS column_name",
+                "match_pct AS metric_pct",
+                "passed",
+            )
+        )
+        .unionByName(
+            uniqueness.selectExpr(
+                "'uniqueness' AS `check`",
+                "table_name",
+                "key_name AS column_name",
+                f"{pct_2dp_sql('surplus_rows', 'rows')} AS metric_pct",
+                "surplus_rows = 0 AS passed",
+            )
+        )
     )
-    return a.unionByName(b).unionByName(c).unionByName(d)

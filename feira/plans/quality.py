@@ -37,8 +37,12 @@ def item_sequence_check(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Completeness, validity, integrity and uniqueness in one table."""
     t = raw(spark, root).all()
+    stats = dq.table_stats(t)
     return dq.quality_report(
-        dq.completeness_check(t), dq.validity_check(t), dq.referential_integrity(t), dq.key_uniqueness(t)
+        dq.completeness_check(t, stats=stats),
+        dq.validity_check(t, stats=stats),
+        dq.referential_integrity(t),
+        dq.key_uniqueness(t),
     )
 
 
