@@ -25,17 +25,24 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Raw exports whose text fields may hold line breaks. A multi-line CSV file is read
+# by one task, so the other exports are read line by line, which Spark splits.
+MULTILINE_TABLES = {"order_reviews"}
 
-def read_csv(spark: SparkSession, path: str, schema=None, line_sep: str | None = None) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession, path: str, schema=None, line_sep: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Read a CSV export: header row, comma, ``"`` as quote and escape, multi-line fields.
 
     With ``schema`` the columns are typed by declaration; without it they are
     inferred (one more pass over the file). A leading byte-order mark is
-    skipped. By default line ends are detected, and a CR LF inside a quoted
+    skipped. ``multiline`` allows quoted fields to span lines, at the price of
+    reading each file in one task. By default line ends are detected, and a CR LF inside a quoted
     field reads as LF; give ``line_sep="\r\n"`` for CR LF exports to keep such
     fields byte for byte.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multiline).lower()})
     if line_sep:
         reader = reader.option("lineSep", line_sep)
     if schema is None:
@@ -49,7 +56,7 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", li
     """One raw table under its declared schema (``fmt`` is "parquet" or "csv")."""
     schema = schemas.RAW[name]
     if fmt == "csv":
-        return read_csv(spark, f"{root}/{name}.csv", schema, line_sep)
+        return read_csv(spark, f"{root}/{name}.csv", schema, line_sep, multiline=name in MULTILINE_TABLES)
     return spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
 
 
