@@ -35,3 +35,28 @@ def test_status_filter_reaches_after_dedup_only(spark, root):
     text = plan_text(BATCH["on_time_rate"](spark, root))
     agg = text.index("SortAggregate")
     assert text.index("delivered") < agg
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize(
+    "name,join_key",
+    [("revenue_by_seller_state", "seller_id"), ("top_sellers", "seller_id"), ("revenue_by_category", "product_id")],
+)
+def test_lines_are_aggregated_before_meeting_the_dimension(spark, root, no_broadcast, name, join_key):
+    text = BATCH[name](spark, root)._jdf.queryExecution().executedPlan().toString()
+    join_line = next(line for line in text.split("\n") if "Join" in line and f"[{join_key}" in line)
+    below = text.split(join_line, 1)[1]
+    partial = f"HashAggregate(keys=[{join_key}"
+    assert partial in below, f"{name}: lines reach the {join_key} join without being aggregated"
+
+
+def test_seller_distinct_orders_need_no_extra_shuffle(spark, root, no_broadcast):
+    text = BATCH["seller_performance"](spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(seller_id, order_id" not in text
