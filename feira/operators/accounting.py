@@ -28,6 +28,7 @@ ITEM_COLUMNS = [
     "freight_value",
 ]
 
+
 def _whole() -> Window:
     """A window over all rows; used only over small grouped results."""
     return Window.partitionBy()

@@ -82,8 +82,13 @@ def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         groups = df.groupBy(*df.columns).agg(F.expr("count(1) AS _c"))
         frames.append(
-            groups.selectExpr("CAST(coalesce(sum(_c), 0) AS BIGINT) AS total_rows", "count(1) AS distinct_rows").selectExpr(
-                f"'{name}' AS table_name", "total_rows", "distinct_rows", "total_rows - distinct_rows AS duplicate_rows"
+            groups.selectExpr(
+                "CAST(coalesce(sum(_c), 0) AS BIGINT) AS total_rows", "count(1) AS distinct_rows"
+            ).selectExpr(
+                f"'{name}' AS table_name",
+                "total_rows",
+                "distinct_rows",
+                "total_rows - distinct_rows AS duplicate_rows",
             )
         )
     return _union(frames)

@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from feira.functions import dates
 from feira.functions.money import cents, from_cents, pct_2dp, round_ratio
 
+
 def _whole() -> Window:
     """A window over all rows; used only over small grouped results."""
     return Window.partitionBy()
 
+
 LATE_LABEL = "En retard"
 ON_TIME_LABEL = "Dans les délais"
 
@@ -208,7 +210,9 @@ def loyalty_segments(loyalty: DataFrame) -> DataFrame:
     )
     g = g.where(F.col("customer_count") > 0)
     return g.select(
-        "segment", "customer_count", pct_2dp(F.col("customer_count"), F.sum("customer_count").over(_whole())).alias("share_pct")
+        "segment",
+        "customer_count",
+        pct_2dp(F.col("customer_count"), F.sum("customer_count").over(_whole())).alias("share_pct"),
     ).orderBy("segment")
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.money import pct_2dp, pct_2dp_sql
+from feira.functions.money import pct_2dp_sql
 from feira.functions.vocab import ORDER_STATUSES, PAYMENT_TYPES, STATES
 
 
@@ -223,7 +223,9 @@ def quality_report(
 ) -> DataFrame:
     """The four quality results as one table with a metric and pass/fail."""
     return (
-        completeness.selectExpr("'completeness' AS `check`", "table_name", "column_name", "null_pct AS metric_pct", "passed")
+        completeness.selectExpr(
+            "'completeness' AS `check`", "table_name", "column_name", "null_pct AS metric_pct", "passed"
+        )
         .unionByName(
             validity.selectExpr(
                 "'validity' AS `check`", "table_name", "column_name", "valid_pct AS metric_pct",

@@ -248,7 +248,13 @@ def test_price_trim_keeps_ties_at_the_cut(spark):
 
 
 def test_most_split_order_breaks_ties_by_smallest_id(spark):
-    s = silver(spark, payments=[payment("b", 1, "voucher", 1.0), payment("a", 2, "voucher", 1.0), payment("a", 1, "voucher", 1.0), payment("b", 2, "boleto", 1.0)])
+    rows_in = [
+        payment("b", 1, "voucher", 1.0),
+        payment("a", 2, "voucher", 1.0),
+        payment("a", 1, "voucher", 1.0),
+        payment("b", 2, "boleto", 1.0),
+    ]
+    s = silver(spark, payments=rows_in)
     assert rows(au.most_split_order(s.payments), "order_id", "payment_sequential") == [("a", 1), ("a", 2)]
 
 

@@ -38,8 +38,12 @@ def test_refresh_from_csv_exports(spark, data_dir, scratch):
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(f"{csv_root}/{name}.csv")
         )
-    from_csv = {(r["zone"], r["table_name"]): r["row_count"] for r in refresh(spark, csv_root, f"{scratch}/a", fmt="csv").collect()}
-    from_parquet = {(r["zone"], r["table_name"]): r["row_count"] for r in refresh(spark, src, f"{scratch}/b").collect()}
+
+    def counts(df):
+        return {(r["zone"], r["table_name"]): r["row_count"] for r in df.collect()}
+
+    from_csv = counts(refresh(spark, csv_root, f"{scratch}/a", fmt="csv"))
+    from_parquet = counts(refresh(spark, src, f"{scratch}/b"))
     assert len(from_csv) == 44
     assert from_csv == from_parquet
     a = spark.read.parquet(f"{scratch}/a/gold/accounting/monthly_revenue").orderBy("month").collect()
