@@ -27,6 +27,8 @@ from feira.operators.cleaning import delivery_features, keep_one_per_key
 from feira.sources import schemas
 
 RAW_ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
+MONTHLY_REVENUE = "month string, product_revenue double, freight_total double, total_revenue double"
+SATISFACTION = "avg_score double, review_count bigint"
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,6 +46,14 @@ def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def _read_or(spark: SparkSession, path: str, schema, empty_rows=()) -> DataFrame:
+    """The Parquet table at ``path``, or ``empty_rows`` under ``schema`` before its first write."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame(list(empty_rows), schema)
+
+
 def _run(writer, once: bool) -> None:
     q = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
@@ -71,7 +81,7 @@ def ingest_orders(
         .outputMode("append")
     )
     _run(writer, once)
-    return spark.read.schema(schemas.ORDERS).parquet(bronze_path)
+    return _read_or(spark, bronze_path, schemas.ORDERS)
 
 
 # --- keyed upsert into silver orders -------------------------------------------
@@ -142,7 +152,10 @@ def upsert_orders(
 
     stream = read_stream(spark, source, schemas.ORDERS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), once)
-    return read_versioned(spark, table_root)
+    table = read_versioned(spark, table_root)
+    if table is None:
+        return merge_orders(None, spark.createDataFrame([], schemas.ORDERS))
+    return table
 
 
 # --- marts kept current from two streams ---------------------------------------
@@ -219,7 +232,7 @@ def stream_monthly_revenue(
         .option("checkpointLocation", checkpoint)
     )
     _run(writer, once)
-    return spark.read.parquet(out_path)
+    return _read_or(spark, out_path, MONTHLY_REVENUE)
 
 
 def satisfaction_view(per_order: DataFrame) -> DataFrame:
@@ -266,4 +279,4 @@ def stream_satisfaction(
         .option("checkpointLocation", checkpoint)
     )
     _run(writer, once)
-    return spark.read.parquet(out_path)
+    return _read_or(spark, out_path, SATISFACTION, [(None, 0)])

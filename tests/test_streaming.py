@@ -70,3 +70,12 @@ def test_satisfaction_stream(spark, data_dir, scratch):
             spark, f"{scratch}/orders", f"{scratch}/reviews", f"{scratch}/out", f"{scratch}/ck", 1
         )
     assert not diff(got.collect(), expected, got.columns)
+
+
+def test_jobs_started_before_any_file_arrives(spark, scratch):
+    assert jobs.ingest_orders(spark, f"{scratch}/o", f"{scratch}/bronze", f"{scratch}/ck1").count() == 0
+    assert jobs.upsert_orders(spark, f"{scratch}/o", f"{scratch}/table", f"{scratch}/ck2").count() == 0
+    revenue = jobs.stream_monthly_revenue(spark, f"{scratch}/o", f"{scratch}/i", f"{scratch}/m", f"{scratch}/ck3")
+    assert revenue.count() == 0 and revenue.columns[0] == "month"
+    sat = jobs.stream_satisfaction(spark, f"{scratch}/o", f"{scratch}/r", f"{scratch}/s", f"{scratch}/ck4").collect()
+    assert [(r["avg_score"], r["review_count"]) for r in sat] == [(None, 0)]
