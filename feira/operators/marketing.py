@@ -189,9 +189,17 @@ def loyalty_by_account(orders: DataFrame) -> DataFrame:
     return per.groupBy("order_count").agg(F.count(F.lit(1)).alias("customer_count")).orderBy("order_count")
 
 
-def loyalty_by_person(base: DataFrame) -> DataFrame:
-    """Histogram of base rows per person; the NULL person group shows with count 0."""
-    per = base.groupBy("customer_unique_id").agg(F.sum("w").alias("order_count"))
+def loyalty_by_person(base: DataFrame, grain: str = "joined") -> DataFrame:
+    """Histogram of purchases per person; the NULL person group shows with count 0.
+
+    With ``grain="joined"`` a purchase is a joined base row (the marts' measure: a
+    two-line order counts twice); with ``grain="order"`` it is a distinct
+    delivered order, which is true loyalty.
+    """
+    if grain not in ("joined", "order"):
+        raise ValueError(f"grain must be 'joined' or 'order', not {grain!r}")
+    measure = F.sum("w") if grain == "joined" else F.count_distinct("order_id")
+    per = base.groupBy("customer_unique_id").agg(measure.alias("order_count"))
     return (
         per.groupBy("order_count")
         .agg(F.count("customer_unique_id").alias("customer_count"))

@@ -264,3 +264,10 @@ def test_half_up_rounding_of_means(spark):
     assert r["avg_freight_per_item"] == 0.01
     seller_rows = ac.revenue_by_seller_state(s.items, silver(spark, sellers=[seller("s1")]).sellers).collect()
     assert seller_rows[0]["avg_price"] == 0.02
+
+
+def test_loyalty_at_order_grain_counts_orders(spark):
+    base = mk.order_lines_base(fan_out_case(spark))
+    assert rows(mk.loyalty_by_person(base, grain="order"), "order_count", "customer_count") == [(1, 1)]
+    with pytest.raises(ValueError):
+        mk.loyalty_by_person(base, grain="line")
