@@ -54,7 +54,8 @@ def revenue_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _revenue_sums(df: DataFrame, *keys) -> DataFrame:
     return df.groupBy(*keys).agg(
-        F.sum(cents("price")).alias("_p"), F.sum(cents("freight_value")).alias("_f")
+        F.expr("sum(CAST(round(price * 100) AS BIGINT)) AS _p"),
+        F.expr("sum(CAST(round(freight_value * 100) AS BIGINT)) AS _f"),
     )
 
 
@@ -104,7 +105,7 @@ def monthly_revenue_summary(monthly: DataFrame) -> DataFrame:
 def payment_breakdown(payments: DataFrame) -> DataFrame:
     """Value, count, mean and share of value per payment type, over all payment rows."""
     g = payments.groupBy("payment_type").agg(
-        F.sum(cents("payment_value")).alias("_v"), F.count(F.lit(1)).alias("_n")
+        F.expr("sum(CAST(round(payment_value * 100) AS BIGINT)) AS _v"), F.expr("count(1) AS _n")
     )
     return g.select(
         "payment_type",
@@ -132,7 +133,7 @@ def installments_by_type(payments: DataFrame) -> DataFrame:
 def _order_payments(payments: DataFrame) -> DataFrame:
     """Per order: paid cents, most installments and sorted comma-joined payment types."""
     return payments.groupBy("order_id").agg(
-        F.sum(cents("payment_value")).alias("_paid"),
+        F.expr("sum(CAST(round(payment_value * 100) AS BIGINT)) AS _paid"),
         F.max("payment_installments").alias("max_installments"),
         F.concat_ws(",", F.array_sort(F.collect_set("payment_type"))).alias("payment_types"),
     )
@@ -180,7 +181,7 @@ def payments_by_customer_state(payments: DataFrame, orders: DataFrame, customers
     g = (
         paid.join(cust, "customer_id", "left")
         .groupBy("_m", "customer_state")
-        .agg(F.sum("_paid").alias("_v"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_paid").alias("_v"), F.expr("count(1) AS _n"))
     )
     g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
     return g.select(
@@ -195,7 +196,7 @@ def payments_by_customer_state(payments: DataFrame, orders: DataFrame, customers
 def payments_by_customer_region(by_state: DataFrame) -> DataFrame:
     """Region totals from the state figures; unknown state codes give a NULL region."""
     g = by_state.groupBy(region_of(F.col("customer_state")).alias("region")).agg(
-        F.sum(cents("total_value")).alias("_v"), F.sum("order_count").alias("order_count")
+        F.expr("sum(CAST(round(total_value * 100) AS BIGINT)) AS _v"), F.sum("order_count").alias("order_count")
     )
     return g.select("region", from_cents("_v").alias("total_value"), "order_count").orderBy(
         F.desc("total_value")
@@ -209,7 +210,7 @@ def revenue_by_seller_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
     over all clean lines, including those of missing sellers.
     """
     per_seller = items.groupBy("seller_id").agg(
-        F.sum(cents("price")).alias("_v"), F.count(F.lit(1)).alias("_n")
+        F.expr("sum(CAST(round(price * 100) AS BIGINT)) AS _v"), F.expr("count(1) AS _n")
     )
     sel = sellers.select("seller_id", "seller_state", F.lit(True).alias("_m"))
     g = (
@@ -233,7 +234,7 @@ def top_sellers(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> Data
     per_seller = (
         items.join(delivered, "order_id", "left_semi")
         .groupBy("seller_id")
-        .agg(F.sum(cents("price")).alias("_v"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.expr("sum(CAST(round(price * 100) AS BIGINT)) AS _v"), F.expr("count(1) AS _n"))
     )
     return (
         per_seller.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
@@ -256,7 +257,7 @@ def revenue_by_category(items: DataFrame, products: DataFrame, translation: Data
     category text; lines of missing products get a NULL category.
     """
     per_product = items.groupBy("product_id").agg(
-        F.sum(cents("price")).alias("_v"), F.count(F.lit(1)).alias("_n")
+        F.expr("sum(CAST(round(price * 100) AS BIGINT)) AS _v"), F.expr("count(1) AS _n")
     )
     named = per_product.join(products.select("product_id", "product_category_name"), "product_id", "left").join(
         F.broadcast(translation), "product_category_name", "left"

@@ -81,7 +81,7 @@ def performance_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id", dates.transit_days().alias("t"), dates.on_time_flag().alias("on_time")
     )
     g = d.join(customers.select("customer_id", "customer_state"), "customer_id").groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        F.expr("count(1) AS total_orders"),
         F.sum("t").alias("_s"),
         F.count("t").alias("_k"),
         F.sum("on_time").alias("_o"),
@@ -97,7 +97,7 @@ def performance_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _freight_per_order(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(
-        F.sum(cents("freight_value")).alias("_f"), F.count(F.lit(1)).alias("item_count")
+        F.expr("sum(CAST(round(freight_value * 100) AS BIGINT)) AS _f"), F.count(F.lit(1)).alias("item_count")
     )
 
 
@@ -189,12 +189,12 @@ def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame)
     )
     lines = items.select("order_id", "seller_id", "freight_value").join(d, "order_id")
     g = lines.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        F.expr("count(1) AS total_orders"),
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum("t").alias("_s"),
         F.count("t").alias("_k"),
         F.sum("on_time").alias("_o"),
-        F.sum(cents("freight_value")).alias("_f"),
+        F.expr("sum(CAST(round(freight_value * 100) AS BIGINT)) AS _f"),
     )
     joined = g.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
     return joined.select(
