@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import marketing as mk
 from feira.plans.inputs import silver
-from feira.sources.tables import ensure_shared_dir
+from feira.sources.tables import shared_dir
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
     that each mart scans it instead of recomputing its joins.
     """
     s = silver(spark, root)
-    ensure_shared_dir(spark)
+    shared_dir(spark)
     base = mk.order_lines_base(s).checkpoint()
     loyalty = mk.loyalty_by_person(base)
     nps = mk.nps_by_category(base)

@@ -11,7 +11,6 @@ only recomputes its blocks.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +21,7 @@ from feira.operators import logistics as lg
 from feira.operators import marketing as mk
 from feira.operators.cleaning import Silver
 from feira.sources import schemas
-from feira.sources.tables import RawTables, ensure_shared_dir, read_zone, write_table
+from feira.sources.tables import RawTables, read_zone, run_dir, write_table
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
@@ -268,29 +267,20 @@ def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parqu
 # --- jobs over a folder of raw tables --------------------------------------------
 
 
-def run_root(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job`` under the cluster's shared folder.
-
-    The shared folder is the session's checkpoint directory (see
-    :func:`feira.sources.tables.ensure_shared_dir`).
-    """
-    return f"{ensure_shared_dir(spark)}/{job}-{uuid.uuid4().hex[:16]}"
-
-
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables of ``root`` to bronze; one row per bronze table with its row count."""
-    return build_bronze(spark, root, f"{run_root(spark, 'bronze')}/bronze")
+    return build_bronze(spark, root, f"{run_dir(spark, 'bronze')}/bronze")
 
 
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables of ``root`` through bronze to silver; one row per silver table."""
-    out = run_root(spark, "silver")
+    out = run_dir(spark, "silver")
     build_bronze(spark, root, f"{out}/bronze")
     return build_silver(spark, f"{out}/bronze", f"{out}/silver")
 
 
 def _through_silver(spark: SparkSession, root: str, job: str) -> str:
-    out = run_root(spark, job)
+    out = run_dir(spark, job)
     build_bronze(spark, root, f"{out}/bronze")
     build_silver(spark, f"{out}/bronze", f"{out}/silver")
     return out
@@ -316,4 +306,4 @@ def gold_marketing_build(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """All zones from the raw tables of ``root``; one row per written table (44 rows)."""
-    return refresh(spark, root, run_root(spark, "refresh"))
+    return refresh(spark, root, run_dir(spark, "refresh"))

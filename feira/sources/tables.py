@@ -8,6 +8,7 @@ zones are Parquet folders written with a full overwrite.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,30 +143,16 @@ class RawTables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data.
 
-    Taken from the session's checkpoint directory (``spark.checkpoint.dir``).
-    Raises when none is configured, since a machine-local folder would not be
-    visible to every executor.
+    The session's checkpoint folder (``spark.checkpoint.dir``); where none is
+    configured, a folder inside the warehouse, which every executor reaches too.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
-def ensure_shared_dir(spark: SparkSession) -> str:
-    """The shared folder; a local-mode session without one gets a fresh temporary one.
-
-    In local mode all executor threads share one machine's disk, so a temporary
-    folder is visible to every task; on a cluster the setting must be given.
-    """
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        if not spark.sparkContext.master.startswith("local"):
-            raise
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feira-checkpoints-"))
-        return shared_dir(spark)
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder of its own for one run of ``job``, inside the shared folder."""
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:16]}"
