@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from feira.sources.tables import run_dir
 
 #: Distinct words whose ids a Python worker remembers before it starts anew.
 CACHED_WORDS = 700_000
-_SIMPLE = re.compile(rb"[A-Za-z]+[.,]?")
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -61,28 +60,25 @@ class Encoder(dict):
         return number
 
     def _merged(self, word: str) -> list[int]:
-        if (ids := self.letters.get(word)) is None:
-            written = word if word.isascii() else word.encode().decode("latin-1").translate(_PRINTABLE)
-            ids = self.letters[word] = [t.id for t in self.merges.tokenize(written)]
-        return ids
-
-    def _word(self, word: bytes) -> list[int] | None:
-        """Ids of a word of letters; None for any other word."""
-        if _SIMPLE.fullmatch(word):
-            text = word.decode().lower()
-        else:
-            text = unicodedata.normalize("NFC", word.decode())
-            if "Σ" in text:  # a capital sigma's lower case depends on its place
-                return None
-            text = text.lower()
-        core = text[:-1] if text[-1] in ".," else text
-        if not core.isalpha():
-            return None
-        return self._merged(core) + (self._merged(text[-1]) if core != text else [])
+        """Ids of a lower-case word of letters, or of a single mark."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_PRINTABLE)
+        return [t.id for t in self.merges.tokenize(written)]
 
     def _learn(self) -> None:
-        found = [self._word(w) for w in self.new]
-        rest = [k for k, ids in enumerate(found) if ids is None]
+        plain = unicodedata.normalize("NFC", b" ".join(self.new).decode()).lower().split(" ")
+        letters, found, rest = self.letters, [], []
+        marks = {"": [], ".": self._merged("."), ",": self._merged(",")}
+        for k, word in enumerate(plain):
+            mark = word[-1] if word[-1] in ".," else ""
+            core = word[:-1] if mark else word
+            ids = letters.get(core)
+            if ids is None:
+                if not core.isalpha() or "ς" in core:  # a capital sigma's lower case depends on its place
+                    rest.append(k)
+                    found.append(())
+                    continue
+                ids = letters[core] = self._merged(core)
+            found.append(ids + marks[mark] if mark else ids)
         if rest:
             encoded = self.tokenizer.encode_batch([self.new[k].decode() for k in rest], add_special_tokens=False)
             for k, e in zip(rest, encoded):
@@ -90,7 +86,7 @@ class Encoder(dict):
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
         self.new.clear()
 
     def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
