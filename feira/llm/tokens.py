@@ -16,7 +16,7 @@ from feira.llm.batches import pieces
 from feira.sources.tables import run_dir
 
 #: Distinct words whose ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 550_000
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -46,7 +46,7 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
         self.new: list[bytes] = []
-        self.letters: dict[str, list[int]] = {}
+        self.letters: dict[str, tuple[int, ...]] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -59,15 +59,15 @@ class Encoder(dict):
         self.new.append(word)
         return number
 
-    def _merged(self, word: str) -> list[int]:
+    def _merged(self, word: str) -> tuple[int, ...]:
         """Ids of a lower-case word of letters, or of a single mark."""
         written = word if word.isascii() else word.encode().decode("latin-1").translate(_PRINTABLE)
-        return [t.id for t in self.merges.tokenize(written)]
+        return tuple([t.id for t in self.merges.tokenize(written)])
 
     def _learn(self) -> None:
         plain = unicodedata.normalize("NFC", b" ".join(self.new).decode()).lower().split(" ")
         letters, found, rest = self.letters, [], []
-        marks = {"": [], ".": self._merged("."), ",": self._merged(",")}
+        marks = {".": self._merged("."), ",": self._merged(",")}
         for k, word in enumerate(plain):
             mark = word[-1] if word[-1] in ".," else ""
             core = word[:-1] if mark else word

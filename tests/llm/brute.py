@@ -113,3 +113,15 @@ def secrets(text):
 
 def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def best_fit(lengths, capacity) -> int:
+    """Number of sequences that best-fit decreasing needs, one piece at a time."""
+    room: list[int] = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [(r, k) for k, r in enumerate(room) if r >= n]
+        if fitting:
+            room[min(fitting)[1]] -= n
+        else:
+            room.append(capacity - n)
+    return len(room)
