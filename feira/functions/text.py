@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented Latin letters and the base letter each one folds to, in matching order.
-ACCENTED = "áàâãäåāăąçćčďéèêëēėęěíìîïīįıñńňóòôõöøōőŕřśšşťúùûüūůűųýÿžźżÁÀÂÃÄÅĀĂĄÇĆČĎÉÈÊËĒĖĘĚÍÌÎÏĪĮİÑŃŇÓÒÔÕÖØŌŐŔŘŚŠŞŤÚÙÛÜŪŮŰŲÝŸŽŹŻ"
-UNACCENTED = "aaaaaaaaacccdeeeeeeeeiiiiiiinnnoooooooorrsssttuuuuuuuuyyzzzAAAAAAAAACCCDEEEEEEEEIIIIIIINNNOOOOOOOORRSSSTUUUUUUUUYYZZZ"
+# Latin letters with a stroke or without a dot, which Unicode doesn't decompose.
+STROKED = {"Ø": "O", "ø": "o", "Ł": "L", "ł": "l", "Đ": "D", "đ": "d", "Ħ": "H", "ħ": "h", "Ŧ": "T", "ŧ": "t", "ı": "i"}
+
+
+def base_letters() -> dict[str, str]:
+    """Every accented Latin letter with its base letter, from Unicode decomposition."""
+    found = dict(STROKED)
+    for c in map(chr, range(0xC0, 0x2000)):
+        whole = unicodedata.normalize("NFD", c)
+        if len(whole) > 1 and whole[0].isascii() and whole[0].isalpha():
+            found[c] = whole[0]
+    return found
+
+
+_ACCENTED, _BASE = ("".join(x) for x in zip(*base_letters().items()))
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -28,8 +42,8 @@ def parse_score(c: Column) -> Column:
 
 
 def unaccent(c: Column) -> Column:
-    """Replace each accented Latin letter by its base letter."""
-    return F.translate(c, ACCENTED, UNACCENTED)
+    """Replace each accented Latin letter by its base letter, and drop combining marks."""
+    return F.regexp_replace(F.translate(c, _ACCENTED, _BASE), r"\p{M}+", "")
 
 
 def normalize_city(c: Column) -> Column:
