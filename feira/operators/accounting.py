@@ -45,9 +45,8 @@ def revenue_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     Grain: one row per clean item row (copies kept); lines of missing or
     unsegmented orders are dropped.
     """
-    seg = order_segments(orders).where(F.col("segment").isNotNull()).select("order_id", "segment")
-    heads = orders.select("order_id", "customer_id", dates.PURCHASED).join(seg, "order_id")
-    return items.join(heads, "order_id").select(
+    heads = orders.select("order_id", "customer_id", dates.PURCHASED, segment_of(F.col("order_status")).alias("segment"))
+    return items.join(heads.where(F.col("segment").isNotNull()), "order_id").select(
         "segment", *ITEM_COLUMNS, "customer_id", dates.PURCHASED
     )
 
@@ -67,9 +66,12 @@ def _revenue_columns():
     ]
 
 
-def segment_revenue(lines: DataFrame) -> DataFrame:
-    """Product revenue, freight and total per segment, from revenue lines."""
-    return _revenue_sums(lines, "segment").select("segment", *_revenue_columns())
+def segment_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Product revenue, freight and total per segment; items are summed per order first."""
+    segments = order_segments(orders).where(F.col("segment").isNotNull()).select("order_id", "segment")
+    joined = _revenue_sums(items, "order_id").join(segments, "order_id")
+    by_segment = joined.groupBy("segment").agg(F.sum("_p").alias("_p"), F.sum("_f").alias("_f"))
+    return by_segment.select("segment", *_revenue_columns())
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:

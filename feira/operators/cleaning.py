@@ -16,6 +16,10 @@ from feira.functions import dates
 from feira.functions.text import parse_score
 
 
+#: The order in which copies of an order are compared: the latest delivery survives.
+LATEST_DELIVERY = [dates.DELIVERED, "order_status", dates.ESTIMATED, dates.PURCHASED, "customer_id"]
+
+
 def cast_score(reviews: DataFrame) -> DataFrame:
     """``review_score`` text to int; stray text becomes NULL."""
     return reviews.withColumn("review_score", parse_score(F.col("review_score")))
@@ -35,18 +39,27 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def keep_one_per_key(df: DataFrame, keys: list[str], prefer: list[str] = ()) -> DataFrame:
+def keep_one_per_key(df: DataFrame, keys: list[str], first: list[str] = (), whole: bool = False) -> DataFrame:
     """One row per key, chosen deterministically.
 
-    The surviving row is the greatest under (``prefer`` columns, then every other
-    column in table order), with NULL smaller than any value. Output columns and
-    their order are those of ``df``.
+    The surviving row is the greatest under the columns ``first``, then all others in
+    table order, with NULL smaller than any value. Output columns and their order
+    are those of ``df``.
+
+    The greatest row begins with the greatest values of ``first``. So these have an
+    aggregate of their own, and a query that uses no other column neither reads nor
+    shuffles the rest. ``whole`` takes a single aggregate, for queries that use all.
     """
     cols = df.columns
-    others = [c for c in cols if c not in keys]
-    fields = [f"{_q(p)} AS _p{i}" for i, p in enumerate(prefer)] + [_q(c) for c in others]
-    picked = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(fields)})) AS _row"))
-    return picked.selectExpr(*[_q(c) if c in keys else f"_row.{_q(c)} AS {_q(c)}" for c in cols])
+    order = [*first, *(c for c in cols if c not in keys and c not in first)]
+    lead = [] if whole else list(first)
+    parts = {"_row": order, **({"_lead": lead} if lead else {})}
+    picked = df.groupBy(*keys).agg(
+        *[F.expr(f"max(struct({', '.join(map(_q, fields))})) AS {name}") for name, fields in parts.items()]
+    )
+    return picked.selectExpr(
+        *[_q(c) if c in keys else f"{'_lead' if c in lead else '_row'}.{_q(c)} AS {_q(c)}" for c in cols]
+    )
 
 
 def delivery_features(orders: DataFrame) -> DataFrame:
@@ -63,7 +76,7 @@ def delivery_features(orders: DataFrame) -> DataFrame:
 # --- the silver tables -------------------------------------------------------
 
 
-def silver_orders(orders: DataFrame) -> DataFrame:
+def silver_orders(orders: DataFrame, whole: bool = False) -> DataFrame:
     """Clean orders: order and customer required, one row per order, delivery columns.
 
     The surviving copy of an order is the one with the latest delivery date (a
@@ -71,13 +84,13 @@ def silver_orders(orders: DataFrame) -> DataFrame:
     delivered one. Status text is kept exactly.
     """
     kept = require_keys(orders, ["order_id", "customer_id"])
-    one = keep_one_per_key(kept, ["order_id"], prefer=[dates.DELIVERED])
+    one = keep_one_per_key(kept, ["order_id"], LATEST_DELIVERY, whole)
     return delivery_features(one)
 
 
-def silver_customers(customers: DataFrame) -> DataFrame:
+def silver_customers(customers: DataFrame, whole: bool = False) -> DataFrame:
     """Clean customers: one row per customer_id, values unchanged."""
-    return keep_one_per_key(customers, ["customer_id"])
+    return keep_one_per_key(customers, ["customer_id"], ["customer_unique_id", "customer_state"], whole)
 
 
 def silver_items(items: DataFrame) -> DataFrame:
@@ -92,15 +105,15 @@ def silver_reviews(reviews: DataFrame) -> DataFrame:
     return fill_defaults(kept, {"review_comment_title": "", "review_comment_message": ""})
 
 
-def silver_products(products: DataFrame) -> DataFrame:
+def silver_products(products: DataFrame, whole: bool = False) -> DataFrame:
     """Clean products: category 'unknown' where missing, one row per product_id."""
     filled = fill_defaults(products, {"product_category_name": "unknown"})
-    return keep_one_per_key(filled, ["product_id"])
+    return keep_one_per_key(filled, ["product_id"], ["product_category_name"], whole)
 
 
-def silver_sellers(sellers: DataFrame) -> DataFrame:
+def silver_sellers(sellers: DataFrame, whole: bool = False) -> DataFrame:
     """Clean sellers: one row per seller_id, values unchanged."""
-    return keep_one_per_key(sellers, ["seller_id"])
+    return keep_one_per_key(sellers, ["seller_id"], ["seller_state"], whole)
 
 
 def silver_geolocation(geolocation: DataFrame) -> DataFrame:
@@ -175,4 +188,11 @@ class Silver:
     translation = property(lambda self: self._get("translation"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self._get(attr) for name, attr in self.NAMES.items()}
+        """All nine tables with all their columns, for writing."""
+        if self._built:
+            return {name: self._get(attr) for name, attr in self.NAMES.items()}
+        keyed = ("orders", "customers", "products", "sellers")
+        return {
+            name: self.BUILDERS[attr](getattr(self._source, attr), **({"whole": True} if attr in keyed else {}))
+            for name, attr in self.NAMES.items()
+        }

@@ -80,14 +80,8 @@ def order_facts(silver) -> DataFrame:
     )
 
 
-def order_lines_base(silver) -> DataFrame:
-    """The joined base at line grain, with fan-out weights (see module docstring).
-
-    Columns: order_id, customer_unique_id, customer_state, order_item_id,
-    product_id, category_english, price, is_late, order_purchase_timestamp, and
-    the weights w, pw, score_sum_w, score_n_w, promoters_w, detractors_w,
-    scored_rows_w (rows with both a score and a review id).
-    """
+def _weighted_orders(silver) -> tuple[DataFrame, str, dict[str, str]]:
+    """Delivered orders with payment and review figures; the payment weight; the review measures by name."""
     pay = silver.payments.groupBy("order_id").agg(F.expr("count(1) AS _pay"))
     rev = silver.reviews.groupBy("order_id").agg(
         F.expr("count(1) AS _rev"),
@@ -98,16 +92,68 @@ def order_lines_base(silver) -> DataFrame:
         F.expr("count_if(review_score IS NOT NULL AND review_id IS NOT NULL) AS _sr"),
     )
     heads = delivered_heads(silver.orders, silver.customers)
-    per_order = heads.join(pay, "order_id", "left").join(rev, "order_id", "left")
-    lines = _named_lines(silver.items, silver.products, silver.translation)
-    pw = "CAST(coalesce(_pay, 1) AS BIGINT)"
-    weighted = {
+    measures = {
         "score_sum_w": "_ss",
         "score_n_w": "_sn",
         "promoters_w": "_pr",
         "detractors_w": "_de",
         "scored_rows_w": "_sr",
     }
+    joined = heads.join(pay, "order_id", "left").join(rev, "order_id", "left")
+    return joined, "CAST(coalesce(_pay, 1) AS BIGINT)", measures
+
+
+def orders_base(silver) -> DataFrame:
+    """The joined base at order grain, for measures that don't ask for products.
+
+    Has the weights of :func:`order_lines_base` summed over an order's lines, and
+    ``cents_w``, its weighted revenue in cents.
+    """
+    per_order, pw, measures = _weighted_orders(silver)
+    lines = silver.items.groupBy("order_id").agg(
+        F.expr("count(1) AS _n"), F.expr("sum(CAST(round(price * 100) AS BIGINT)) AS _cents")
+    )
+    rows = f"{pw} * CAST(coalesce(_rev, 1) AS BIGINT)"
+    return per_order.join(lines, "order_id", "left").selectExpr(
+        "order_id",
+        "customer_unique_id",
+        "customer_state",
+        "is_late",
+        dates.PURCHASED,
+        f"{rows} * coalesce(_n, 1) AS w",
+        f"{rows} * coalesce(_cents, 0) AS cents_w",
+        *[f"{pw} * CAST(coalesce({src}, 0) AS BIGINT) * coalesce(_n, 1) AS {name}" for name, src in measures.items()],
+    )
+
+
+def base_summary(base: DataFrame) -> DataFrame:
+    """The joined base summed by customer state, category, purchase month and lateness.
+
+    Some hundred thousand rows at any size of shop. Marts whose measures are sums
+    over these keys take it in place of the base: its columns have the same names,
+    and a row's purchase time is the start of its month.
+    """
+    sums = ["w", "score_sum_w", "score_n_w", "promoters_w", "detractors_w", "scored_rows_w"]
+    month = f"CAST(date_trunc('month', {dates.PURCHASED}) AS TIMESTAMP_NTZ) AS {dates.PURCHASED}"
+    return base.groupBy("customer_state", "category_english", "is_late", F.expr(month)).agg(
+        F.expr(f"sum({_weighted_cents(base)}) AS cents_w"), *[F.expr(f"sum({c}) AS {c}") for c in sums]
+    )
+
+
+def _weighted_cents(base: DataFrame) -> str:
+    return "cents_w" if "cents_w" in base.columns else "CAST(round(price * 100) AS BIGINT) * w"
+
+
+def order_lines_base(silver) -> DataFrame:
+    """The joined base at line grain, with fan-out weights (see module docstring).
+
+    Columns: order_id, customer_unique_id, customer_state, order_item_id,
+    product_id, category_english, price, is_late, order_purchase_timestamp, and
+    the weights w, pw, score_sum_w, score_n_w, promoters_w, detractors_w,
+    scored_rows_w (rows with both a score and a review id).
+    """
+    per_order, pw, weighted = _weighted_orders(silver)
+    lines = _named_lines(silver.items, silver.products, silver.translation)
     return per_order.join(lines, "order_id", "left").selectExpr(
         "order_id",
         "customer_unique_id",
@@ -124,10 +170,10 @@ def order_lines_base(silver) -> DataFrame:
     )
 
 
-def _trio_aggs() -> list[Column]:
+def _trio_aggs(base: DataFrame) -> list[Column]:
     return [
         F.expr("sum(w) AS order_rows"),
-        F.expr("sum(CAST(round(price * 100) AS BIGINT) * w) AS _rev"),
+        F.expr(f"sum({_weighted_cents(base)}) AS _rev"),
         F.expr("sum(score_sum_w) AS _ss"),
         F.expr("sum(score_n_w) AS _sn"),
     ]
@@ -153,7 +199,7 @@ def satisfaction_overall(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def satisfaction_by_lateness(base: DataFrame) -> DataFrame:
     """Weighted mean score and base rows for late versus on-time delivered orders."""
-    g = base.groupBy("is_late").agg(*_trio_aggs())
+    g = base.groupBy("is_late").agg(*_trio_aggs(base))
     return g.select(
         F.when(F.col("is_late") == 1, F.lit(LATE_LABEL)).otherwise(F.lit(ON_TIME_LABEL)).alias("delivery_status"),
         round_ratio("_ss", "_sn").alias("avg_score"),
@@ -164,18 +210,18 @@ def satisfaction_by_lateness(base: DataFrame) -> DataFrame:
 def top_categories(base: DataFrame) -> DataFrame:
     """Base rows, revenue and mean score per English category (NULL left out), by revenue."""
     g = base.where(F.col("category_english").isNotNull()).groupBy(F.col("category_english").alias("category"))
-    return g.agg(*_trio_aggs()).select("category", *_trio_columns()).orderBy(F.desc("revenue"))
+    return g.agg(*_trio_aggs(base)).select("category", *_trio_columns()).orderBy(F.desc("revenue"))
 
 
 def geo_clients(base: DataFrame) -> DataFrame:
     """Base rows, revenue and mean score per customer state (NULL is a row), by revenue."""
-    g = base.groupBy("customer_state").agg(*_trio_aggs())
+    g = base.groupBy("customer_state").agg(*_trio_aggs(base))
     return g.select("customer_state", *_trio_columns()).orderBy(F.desc("revenue"))
 
 
 def monthly_trend(base: DataFrame) -> DataFrame:
     """Base rows, revenue and mean score per purchase month, ascending."""
-    g = base.groupBy(dates.month_label(dates.PURCHASED).alias("month")).agg(*_trio_aggs())
+    g = base.groupBy(dates.month_label(dates.PURCHASED).alias("month")).agg(*_trio_aggs(base))
     return g.select("month", *_trio_columns()).orderBy("month")
 
 
@@ -388,14 +434,9 @@ def category_penetration(base: DataFrame) -> DataFrame:
 
 
 def top_categories_by_state(geo: DataFrame, penetration: DataFrame, states: int = 8, n: int = 10) -> DataFrame:
-    """The n largest categories in each of the top states by revenue."""
-    top = (
-        geo.where(F.col("customer_state").isNotNull())
-        .orderBy(F.desc("revenue"), "customer_state")
-        .limit(states)
-        .select("customer_state")
-    )
-    ranked = penetration.join(top, "customer_state", "left_semi").withColumn(
+    """The n largest categories in each of the top states by revenue; unknown states take a place but have no rows."""
+    top = geo.orderBy(F.desc("revenue"), "customer_state").limit(states).where(F.col("customer_state").isNotNull())
+    ranked = penetration.join(top.select("customer_state"), "customer_state", "left_semi").withColumn(
         "rank", F.row_number().over(Window.partitionBy("customer_state").orderBy(F.desc("order_rows"), "category"))
     )
     return ranked.where(F.col("rank") <= n).select("customer_state", "rank", "category", "order_rows", "share_pct")

@@ -22,7 +22,7 @@ def revenue_lines(spark: SparkSession, root: str) -> DataFrame:
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Product revenue, freight and total per order segment."""
     s = silver(spark, root)
-    return ac.segment_revenue(ac.revenue_lines(s.items, s.orders))
+    return ac.segment_revenue(s.items, s.orders)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,16 @@ def _base(spark: SparkSession, root: str) -> DataFrame:
     return mk.order_lines_base(silver(spark, root))
 
 
+def _orders(spark: SparkSession, root: str) -> DataFrame:
+    return mk.orders_base(silver(spark, root))
+
+
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    """The small summary of the base, computed once and kept in the shared folder for several uses."""
+    shared_dir(spark)
+    return mk.base_summary(_base(spark, root)).checkpoint()
+
+
 def _heads(spark: SparkSession, root: str) -> DataFrame:
     """Delivered orders with their person: enough for measures that ignore fan-out."""
     s = silver(spark, root)
@@ -37,7 +47,7 @@ def satisfaction_overall(spark: SparkSession, root: str) -> DataFrame:
 
 def satisfaction_by_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Weighted mean score and base rows, late against on time."""
-    return mk.satisfaction_by_lateness(_base(spark, root))
+    return mk.satisfaction_by_lateness(_orders(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -47,12 +57,12 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def geo_clients(spark: SparkSession, root: str) -> DataFrame:
     """Base rows, revenue and mean score per customer state."""
-    return mk.geo_clients(_base(spark, root))
+    return mk.geo_clients(_orders(spark, root))
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Base rows, revenue and mean score per purchase month."""
-    return mk.monthly_trend(_base(spark, root))
+    return mk.monthly_trend(_orders(spark, root))
 
 
 def loyalty_by_account(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +72,7 @@ def loyalty_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 def loyalty_by_person(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of base rows per person."""
-    return mk.loyalty_by_person(_base(spark, root))
+    return mk.loyalty_by_person(_orders(spark, root))
 
 
 def loyalty_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +142,7 @@ def category_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_seasonality(spark: SparkSession, root: str) -> DataFrame:
     """Seasonality of the five categories with most base rows."""
-    base = _base(spark, root)
+    base = _summary(spark, root)
     return mk.top_category_seasonality(base, mk.category_seasonality(base))
 
 
@@ -143,7 +153,7 @@ def category_penetration(spark: SparkSession, root: str) -> DataFrame:
 
 def top_categories_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Ten largest categories in each of the eight states with most revenue."""
-    base = _base(spark, root)
+    base = _summary(spark, root)
     return mk.top_categories_by_state(mk.geo_clients(base), mk.category_penetration(base))
 
 
@@ -166,14 +176,12 @@ def latest_period(spark: SparkSession, root: str) -> DataFrame:
 def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The marketing scorecard.
 
-    Eight marts feed it, six of them from the joined base. The base is
-    checkpointed once (written to the shared checkpoint folder, lineage cut) so
-    that each mart scans it instead of recomputing its joins.
+    Eight marts feed it. Those over the joined base share its small summary, and
+    loyalty is counted at order grain.
     """
     s = silver(spark, root)
-    shared_dir(spark)
-    base = mk.order_lines_base(s).checkpoint()
-    loyalty = mk.loyalty_by_person(base)
+    base = _summary(spark, root)
+    loyalty = mk.loyalty_by_person(mk.orders_base(s))
     nps = mk.nps_by_category(base)
     heads = mk.delivered_heads(s.orders, s.customers)
     return mk.kpi_scorecard(

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from feira.plans import zones
+
 SQL_DIR = Path(__file__).with_name("sql")
 PREFIX = "silver"
 
@@ -23,6 +25,27 @@ def oracle_sql(name: str) -> str:
     return f"{prefix}{sep}{body}"
 
 
+def _row_counts(tables: list[str]) -> str:
+    """One row for each table with its number of rows, from the tables' own statements."""
+
+    def statement(name: str) -> str:
+        segment = name.removeprefix("revenue_")
+        if segment in ("delivered", "in_transit", "excluded"):
+            return f"SELECT * FROM ({oracle_sql('revenue_lines')}) WHERE segment = '{segment}'"
+        return oracle_sql(name)
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({statement(t)})) AS row_count" for t in tables
+    )
+
+
 def oracle_queries() -> dict[str, str]:
     """Every job with reference SQL, by name."""
-    return {p.stem: oracle_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != PREFIX}
+    marts = {"accounting": zones.ACCOUNTING, "logistics": zones.LOGISTICS, "marketing": zones.MARKETING}
+    gold = {f"gold_{mart}": _row_counts(tables) for mart, tables in marts.items()}
+    steps = {"bronze": oracle_sql("bronze_ingest"), "silver": oracle_sql("silver_build"), **gold}
+    return {
+        **{p.stem: oracle_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != PREFIX},
+        **{f"{name}_build": sql for name, sql in gold.items()},
+        "full_refresh": "\nUNION ALL\n".join(f"SELECT '{step}' AS zone, * FROM ({sql})" for step, sql in steps.items()),
+    }

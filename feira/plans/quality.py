@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.operators import enrichment as en
 from feira.operators import quality as dq
 from feira.plans.inputs import raw, silver
+from feira.sources.tables import run_dir, write_table
 
 
 def completeness_check(spark: SparkSession, root: str) -> DataFrame:
@@ -35,15 +36,18 @@ def item_sequence_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Completeness, validity, integrity and uniqueness in one table."""
+    """Completeness, validity, integrity and uniqueness in one table, stored in a folder of this run."""
     t = raw(spark, root).all()
     stats = dq.table_stats(t)
-    return dq.quality_report(
+    report = dq.quality_report(
         dq.completeness_check(t, stats=stats),
         dq.validity_check(t, stats=stats),
         dq.referential_integrity(t),
         dq.key_uniqueness(t),
     )
+    path = f"{run_dir(spark, 'quality')}/quality_report"
+    write_table(report, path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:

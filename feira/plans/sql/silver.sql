@@ -2,10 +2,10 @@ WITH
 s_orders_ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY order_id
-    ORDER BY order_delivered_customer_date DESC NULLS LAST, customer_id DESC NULLS LAST,
-             order_status DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
-             order_approved_at DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
-             order_delivered_customer_date DESC NULLS LAST, order_estimated_delivery_date DESC NULLS LAST) AS rn
+    ORDER BY order_delivered_customer_date DESC NULLS LAST, order_status DESC NULLS LAST,
+             order_estimated_delivery_date DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
+             customer_id DESC NULLS LAST, order_approved_at DESC NULLS LAST,
+             order_delivered_carrier_date DESC NULLS LAST) AS rn
   FROM shop_orders
   WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
 ),
@@ -21,8 +21,8 @@ s_customers AS (
   SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM (
     SELECT *, row_number() OVER (
       PARTITION BY customer_id
-      ORDER BY customer_unique_id DESC NULLS LAST, customer_zip_code_prefix DESC NULLS LAST,
-               customer_city DESC NULLS LAST, customer_state DESC NULLS LAST) AS rn
+      ORDER BY customer_unique_id DESC NULLS LAST, customer_state DESC NULLS LAST,
+               customer_zip_code_prefix DESC NULLS LAST, customer_city DESC NULLS LAST) AS rn
     FROM customers) WHERE rn = 1
 ),
 s_items AS (
@@ -56,7 +56,7 @@ s_sellers AS (
   SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM (
     SELECT *, row_number() OVER (
       PARTITION BY seller_id
-      ORDER BY seller_zip_code_prefix DESC NULLS LAST, seller_city DESC NULLS LAST, seller_state DESC NULLS LAST) AS rn
+      ORDER BY seller_state DESC NULLS LAST, seller_zip_code_prefix DESC NULLS LAST, seller_city DESC NULLS LAST) AS rn
     FROM sellers) WHERE rn = 1
 ),
 s_geolocation AS (

@@ -3,14 +3,13 @@
 Each zone reads only what the zone before it wrote. Every job returns a small
 DataFrame with one row per written table and its row count, observed while the
 table was written. Independent tables of a step are written by a few concurrent
-Spark jobs. Tables that several outputs share (revenue lines, the marketing
-base) are persisted once for the job and released at its end; a lost executor
-only recomputes its blocks.
+Spark jobs. Revenue lines, which three tables share, are persisted and released
+after their writes; the marketing tables share a small summary of their base.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +20,7 @@ from feira.operators import logistics as lg
 from feira.operators import marketing as mk
 from feira.operators.cleaning import Silver
 from feira.sources import schemas
-from feira.sources.tables import RawTables, read_zone, run_dir, write_table
+from feira.sources.tables import RawTables, read_zone, run_dir, shared_dir, write_table
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
@@ -85,6 +84,11 @@ def _write_all(tables: dict[str, DataFrame], root: str, step: str, writers: int
     """
     with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
         futures = {name: pool.submit(_write_one, name, df, root, step) for name, df in tables.items()}
+        done, waiting = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        for f in waiting:  # a table failed: those not begun yet stay unwritten
+            f.cancel()
+        for f in done:
+            f.result()
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -184,28 +188,25 @@ def _gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> di
 
 def _gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     s = read_silver(spark, silver_root)
-    base = mk.order_lines_base(s).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        base.count()
-        return _write_all(
-            {
-                "satisfaction_overall": mk.satisfaction_overall(s.reviews, s.orders),
-                "satisfaction_by_lateness": mk.satisfaction_by_lateness(base),
-                "top_categories": mk.top_categories(base),
-                "geo_clients": mk.geo_clients(base),
-                "monthly_trend": mk.monthly_trend(base),
-                "loyalty_by_person": mk.loyalty_by_person(base),
-                "monthly_acquisition": mk.monthly_acquisition(base),
-                "nps_by_category": mk.nps_by_category(base),
-                "category_seasonality": mk.category_seasonality(base),
-                "category_penetration": mk.category_penetration(base),
-                "category_affinity": mk.category_affinity(s.items, s.products, s.translation),
-            },
-            gold_root,
-            "gold_marketing",
-        )
-    finally:
-        base.unpersist()
+    shared_dir(spark)
+    base = mk.base_summary(mk.order_lines_base(s)).checkpoint()
+    return _write_all(
+        {
+            "satisfaction_overall": mk.satisfaction_overall(s.reviews, s.orders),
+            "satisfaction_by_lateness": mk.satisfaction_by_lateness(base),
+            "top_categories": mk.top_categories(base),
+            "geo_clients": mk.geo_clients(base),
+            "monthly_trend": mk.monthly_trend(base),
+            "loyalty_by_person": mk.loyalty_by_person(mk.orders_base(s)),
+            "monthly_acquisition": mk.monthly_acquisition(mk.delivered_heads(s.orders, s.customers)),
+            "nps_by_category": mk.nps_by_category(base),
+            "category_seasonality": mk.category_seasonality(base),
+            "category_penetration": mk.category_penetration(base),
+            "category_affinity": mk.category_affinity(s.items, s.products, s.translation),
+        },
+        gold_root,
+        "gold_marketing",
+    )
 
 
 def build_bronze(spark: SparkSession, raw_root: str, bronze_root: str, fmt: str = "parquet") -> DataFrame:
@@ -234,7 +235,7 @@ def build_gold_logistics(spark: SparkSession, silver_root: str, gold_root: str)
 
 
 def build_gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
-    """Write the eleven marketing tables; the joined base is built once, persisted and shared."""
+    """Write the eleven marketing tables; a small summary of the joined base is built once and shared."""
     return _report(spark, _gold_marketing(spark, silver_root, gold_root))
 
 

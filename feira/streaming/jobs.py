@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feira.functions import dates
 from feira.functions.money import cents, from_cents, round_ratio
 from feira.functions.text import parse_score
-from feira.operators.cleaning import delivery_features, keep_one_per_key
+from feira.operators.cleaning import LATEST_DELIVERY, delivery_features, keep_one_per_key
 from feira.sources import schemas
 
 RAW_ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
@@ -128,7 +128,7 @@ def merge_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select(*RAW_ORDER_COLUMNS).dropna(subset=["order_id", "customer_id"])
     if current is not None:
         rows = current.select(*RAW_ORDER_COLUMNS).unionByName(rows)
-    return delivery_features(keep_one_per_key(rows, ["order_id"], prefer=[dates.DELIVERED]))
+    return delivery_features(keep_one_per_key(rows, ["order_id"], LATEST_DELIVERY, whole=True))
 
 
 def upsert_orders(
@@ -164,7 +164,7 @@ def upsert_orders(
 def _order_state_row() -> Column:
     """The raw order as a struct ordered like the silver survivor rule."""
     others = [c for c in RAW_ORDER_COLUMNS if c != "order_id"]
-    return F.struct(F.col(dates.DELIVERED).alias("_p0"), *[F.col(c) for c in others])
+    return F.struct(*LATEST_DELIVERY, *[c for c in others if c not in LATEST_DELIVERY])
 
 
 def _orders_part(orders: DataFrame, extra: dict[str, Column]) -> DataFrame:

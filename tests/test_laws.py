@@ -21,7 +21,7 @@ def root(data_dir):
 def test_segments_add_up_to_all_segmented_lines(spark, root):
     s = silver(spark, root)
     lines = ac.revenue_lines(s.items, s.orders)
-    per_segment = ac.segment_revenue(lines).agg(F.sum("product_revenue")).collect()[0][0]
+    per_segment = ac.segment_revenue(s.items, s.orders).agg(F.sum("product_revenue")).collect()[0][0]
     total = lines.agg(F.sum("price")).collect()[0][0]
     assert per_segment == pytest.approx(total, rel=1e-12)
 

@@ -60,3 +60,17 @@ def test_lines_are_aggregated_before_meeting_the_dimension(spark, root, no_broad
 def test_seller_distinct_orders_need_no_extra_shuffle(spark, root, no_broadcast):
     text = BATCH["seller_performance"](spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(seller_id, order_id" not in text
+
+
+def test_clean_tables_read_only_leading_columns(spark, data_dir):
+    """Queries that need just the leading columns of a clean table don't read the others, and see the same rows."""
+    from feira.plans import logistics
+    from feira.plans.inputs import silver
+
+    root = str(data_dir / "sf0.01")
+    plan = logistics.performance_by_state(spark, root)._jdf.queryExecution().executedPlan().toString()
+    for column in ("order_approved_at", "order_delivered_carrier_date", "customer_city", "customer_zip_code_prefix"):
+        assert column not in plan
+    lazy, whole = silver(spark, root), silver(spark, root).tables()
+    for attr, name in (("orders", "orders"), ("customers", "customers"), ("products", "products"), ("sellers", "sellers")):
+        assert getattr(lazy, attr).exceptAll(whole[name]).count() == 0
