@@ -261,4 +261,6 @@ def read_archives(archives: DataFrame, with_payload: bool = False) -> DataFrame:
 
                 yield pa.RecordBatch.from_pylist(out, schema=to_arrow_schema(schema))
 
-    return record_ranges(archives).repartition("path", "start").mapInArrow(read, schema)
+    # A range is a short row for much work, so a fixed number of tasks keeps Spark from merging them by size.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return record_ranges(archives).repartition(tasks, "path", "start").mapInArrow(read, schema)
