@@ -41,6 +41,7 @@ INSULTS = frozenset(
 )
 _STEM_SIZES = (4, 5, 6)
 _WORD = re.compile(r"\w+")
+_CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def stems(word: str) -> list[str]:
@@ -75,7 +76,8 @@ class Lexicon:
         found = np.zeros(n)
         found[list(hits)] = 1
         lists = np.bincount(np.fromiter(hits, int, len(hits)) % LISTS, minlength=LISTS) > 0
-        capitals = 7 * sum(map(str.isupper, text[::7]))
+        raw = text.encode()
+        capitals = len(raw) - len(raw.translate(None, _CAPITALS))
         habits = [insults > 0, insults > 1, capitals > 0.5 * len(text) > 0, text.count("!") * 50 > len(text) > 0]
         sizes = [math.log1p(insults), math.log1p(len(hits)), math.log1p(sum(hits.values()))]
         return np.concatenate([lists, habits]), np.concatenate([found, habits, sizes])
@@ -116,11 +118,18 @@ def mine_stems(sample: DataFrame) -> list[str]:
         return []
     counts = sample.mapInArrow(count, schema).groupBy("stem").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
 
-    def part(seen: str, size: int) -> str:
-        share = f"((t + c) * {size / (toxic + clean)}D)"
-        return f"if({seen} > 0, {seen} * ln({seen} / {share}), 0D)"
-
-    ratio = " + ".join([part("t", toxic), part("c", clean), part(f"({toxic} - t)", toxic).replace("(t + c)", f"({toxic + clean} - t - c)"), part(f"({clean} - c)", clean).replace("(t + c)", f"({toxic + clean} - t - c)")])
+    def part(seen: str, row: str, size: int) -> str:
+        expected = f"({row} * {size / (toxic + clean)}D)"
+        return f"if({seen} > 0, {seen} * ln({seen} / {expected}), 0D)"
+
+    having, lacking = "(t + c)", f"({toxic + clean} - t - c)"
+    cells = [
+        part("t", having, toxic),
+        part("c", having, clean),
+        part(f"({toxic} - t)", lacking, toxic),
+        part(f"({clean} - c)", lacking, clean),
+    ]
+    ratio = " + ".join(cells)
     told = counts.where(f"t * {clean}D > 3 * c * {toxic}D").withColumn("ratio", F.expr(f"2 * ({ratio})"))
     best = told.where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "stem").limit(STEMS)
     return [r.stem for r in best.collect()]  # at most STEMS rows
