@@ -20,6 +20,7 @@ from feira.llm.batches import annotate, stored
 #: Words of benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS_WORDS = 500_000
 #: Distinct words of one pass: word ids are unsigned 16-bit integers and 0 stands for every other word.
+#: Benchmark texts of more words are looked for in parts.
 PASS_VOCABULARY = 65_000
 
 #: Lower-cases A-Z, keeps digits, letters and all bytes of non-ASCII characters, and makes the rest a space.
@@ -127,12 +128,16 @@ def find(documents: list[list[bytes]], probes: Probes) -> tuple[np.ndarray, np.n
     return document, place[begin] - firsts[document], place[end] + size[end] - place[begin], item[begin]
 
 
+def parts(text: list[bytes], length: int) -> Iterator[list[bytes]]:
+    """The text in parts of at most ``PASS_VOCABULARY`` words that hold each window of ``length`` words once."""
+    for start in range(0, max(1, len(text) - length + 1), PASS_VOCABULARY - length + 1):
+        yield text[start : start + PASS_VOCABULARY]
+
+
 def passes(items: Iterable[tuple[str, list[bytes]]], length: int) -> Iterator[Probes]:
     """The benchmark in groups of texts that one pass can look for."""
     group, total, vocabulary = [], 0, set()
-    for name, text in items:
-        if len(set(text)) > PASS_VOCABULARY:
-            raise ValueError(f"benchmark text {name} has over {PASS_VOCABULARY} distinct words")
+    for name, text in ((name, part) for name, text in items for part in parts(text, length)):
         if group and (total + len(text) > PASS_WORDS or len(vocabulary | set(text)) > PASS_VOCABULARY):
             yield Probes(group, length)
             group, total, vocabulary = [], 0, set()
@@ -157,8 +162,10 @@ def benchmark_matches(
     longest verbatim matches with benchmark texts of at least ``window`` words (or
     of the whole text where it is shorter), as item, first word and length in
     words. Null texts have no words and no matches, nor have null or empty
-    benchmark texts; repeated documents each get their own matches. ``keep`` names
-    the columns of ``docs`` to return (all by default).
+    benchmark texts; repeated documents each get their own matches. Benchmark texts
+    of over ``PASS_VOCABULARY`` words are cut into overlapping parts, and a match
+    across a cut is listed for both. ``keep`` names the columns of ``docs`` to
+    return (all by default).
 
     The benchmark is read in groups of bounded size. Each group is one pass over
     the documents, which then store what they have found so far.

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from feira.llm.batches import pieces, stored
 
@@ -162,13 +162,14 @@ def repeated_spans(statistics: list[int], window: int) -> list[tuple[int, int]]:
 def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, number, text): numbers are unique and ascend with the ids.
 
-    Unique ids serve as numbers. Otherwise rows are sorted by id and text and numbered
-    anew; null ids come last.
+    Unique integer ids serve as numbers. Otherwise rows are sorted by id and text and
+    numbered anew; null ids come last.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    total, distinct = rows.agg(F.count("*"), F.count_distinct("id")).first()
-    if total == distinct:
-        return rows.withColumn("number", F.col("id").cast("bigint"))
+    if isinstance(rows.schema["id"].dataType, IntegralType):
+        total, distinct = rows.agg(F.count("*"), F.count_distinct("id")).first()
+        if total == distinct:
+            return rows.withColumn("number", F.col("id").cast("bigint"))
     order = [F.col("id").asc_nulls_last(), F.col("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered")
