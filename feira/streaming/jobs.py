@@ -4,8 +4,8 @@
   through Spark's file sink, whose commit log makes every file count exactly once
   across restarts.
 * :func:`upsert_orders` merges each micro-batch into the silver orders table
-  by order_id with the survivor rule of silver orders; every batch writes a new
-  table version, so a replayed batch rewrites the same version.
+  by order_id with the survivor rule of silver orders; a batch writes its own
+  orders alone, and reading resolves them.
 * :func:`stream_monthly_revenue` and :func:`stream_satisfaction` keep a mart
   current while two streams arrive in any order: the streams are unioned and
   aggregated per order in the state store (late rows are never dropped, since no
@@ -93,42 +93,48 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Versions of a versioned table whose write completed (they hold a _SUCCESS marker)."""
-    fs, root = _hadoop_fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _part(table_root: str, kind: str, batch_id: int) -> str:
+    return f"{table_root}/{kind}={batch_id:020d}"
 
 
-def _version_path(table_root: str, version: int) -> str:
-    return f"{table_root}/v={version:020d}"
+def table_parts(spark: SparkSession, table_root: str, before: int | None = None) -> list[str]:
+    """Folders that make up an upserted table: its latest whole version and all batches after that.
 
+    Only finished writes count (they hold a _SUCCESS marker). ``before`` leaves out
+    that batch and all later ones.
+    """
+    fs, root = _hadoop_fs(spark, table_root)
+    found = []
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        kind, _, number = status.getPath().getName().partition("=")
+        if kind in ("batch", "whole") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append((int(number), kind))
+    found = sorted(x for x in found if before is None or x[0] < before)
+    first = max((x for x in found if x[1] == "whole"), default=(-1, ""))
+    return [_part(table_root, kind, n) for n, kind in found if (n, kind) >= first]
+
+
+def latest_orders(rows: DataFrame) -> DataFrame:
+    """The surviving raw row of each order.
+
+    The survivor is the greatest row under the silver ordering, so merging is
+    associative, commutative and idempotent: any batch split, any arrival order
+    and any replay give the same table.
+    """
+    clean = rows.select(*RAW_ORDER_COLUMNS).dropna(subset=["order_id", "customer_id"])
+    return keep_one_per_key(clean, ["order_id"], LATEST_DELIVERY, whole=True)
 
-def read_versioned(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed version of a versioned table (optionally older than ``before``)."""
-    versions = [v for v in committed_versions(spark, table_root) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(_version_path(table_root, versions[-1]))
 
+def _stored_orders(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame:
+    parts = table_parts(spark, table_root, before)
+    if not parts:
+        return spark.createDataFrame([], schemas.ORDERS)
+    return spark.read.schema(schemas.ORDERS).parquet(*parts)
 
-def merge_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Silver orders after merging raw order rows into the current silver orders.
 
-    The survivor of each order_id is the greatest row under the silver ordering,
-    so merging is associative, commutative and idempotent: any batch split, any
-    arrival order and any replay give the same table.
-    """
-    rows = batch.select(*RAW_ORDER_COLUMNS).dropna(subset=["order_id", "customer_id"])
-    if current is not None:
-        rows = current.select(*RAW_ORDER_COLUMNS).unionByName(rows)
-    return delivery_features(keep_one_per_key(rows, ["order_id"], LATEST_DELIVERY, whole=True))
+def read_upserted(spark: SparkSession, table_root: str) -> DataFrame:
+    """Silver orders as upserted so far: the survivors of the whole version and the batches after it."""
+    return delivery_features(latest_orders(_stored_orders(spark, table_root)))
 
 
 def upsert_orders(
@@ -138,24 +144,35 @@ def upsert_orders(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    merge_every: int = 50,
 ) -> DataFrame:
     """Merge arriving raw order files, batch by batch, into the silver orders table.
 
-    Micro-batch ``k`` reads the latest version committed before ``k`` and writes
-    version ``k``; a replay after a failure overwrites that same version with the
-    same rows. Returns the latest committed version.
+    A micro-batch writes only its own survivors, under its number, so its work
+    follows what arrived; a replay after a failure overwrites the same folder with
+    the same rows. Reading resolves the survivors among all batches. Every
+    ``merge_every`` batches one writes the whole table, which bounds what a read
+    has to merge. Of the folders this run wrote, those older than the whole
+    version before the latest are then deleted; readers may still use that one.
+    Returns the table as merged so far.
     """
+    written: dict[int, str] = {}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_orders(read_versioned(spark, table_root, before=batch_id), batch)
-        merged.write.mode("overwrite").parquet(_version_path(table_root, batch_id))
+        whole = batch_id > 0 and batch_id % merge_every == 0
+        rows = batch.select(*RAW_ORDER_COLUMNS)
+        if whole:
+            rows = rows.unionByName(_stored_orders(spark, table_root, before=batch_id))
+        written[batch_id] = _part(table_root, "whole" if whole else "batch", batch_id)
+        latest_orders(rows).write.mode("overwrite").parquet(written[batch_id])
+        if whole:
+            for old in [n for n in written if n < batch_id - merge_every]:
+                fs, folder = _hadoop_fs(spark, written.pop(old))
+                fs.delete(folder, True)
 
     stream = read_stream(spark, source, schemas.ORDERS, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), once)
-    table = read_versioned(spark, table_root)
-    if table is None:
-        return merge_orders(None, spark.createDataFrame([], schemas.ORDERS))
-    return table
+    return read_upserted(spark, table_root)
 
 
 # --- marts kept current from two streams ---------------------------------------

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from compare import diff
 from feira.operators import accounting as ac
 from feira.operators import marketing as mk
@@ -27,18 +30,49 @@ def test_ingest_keeps_every_row_once_across_restarts(spark, data_dir, scratch):
     assert not diff(out.collect(), orders.collect(), orders.columns)
 
 
-def test_upsert_equals_silver_orders_for_any_split(spark, data_dir, scratch):
+@pytest.mark.parametrize("merge_every", [50, 2])
+def test_upsert_equals_silver_orders_for_any_split(spark, data_dir, scratch, merge_every):
     root = str(data_dir / "odd")
     orders = raw(spark, root).orders
     expected = silver(spark, root).orders.collect()
-    for i, w in enumerate(reversed(waves(orders))):
+
+    def upsert():
+        return jobs.upsert_orders(
+            spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck", 1, merge_every=merge_every
+        )
+
+    for w in reversed(waves(orders)):
         arrive(w, f"{scratch}/in")
-        got = jobs.upsert_orders(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck", 2)
+        got = upsert()
     assert not diff(got.collect(), expected, got.columns)
-    # The same rows arriving again change nothing.
-    arrive(orders, f"{scratch}/in")
-    again = jobs.upsert_orders(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ck", 2)
+    # The same rows arriving again, in many batches of one run, change nothing.
+    before = len(list(Path(f"{scratch}/table").glob("*=*")))
+    for _ in range(3):
+        arrive(orders, f"{scratch}/in")
+    again = upsert()
     assert not diff(again.collect(), expected, got.columns)
+    assert len(jobs.table_parts(spark, f"{scratch}/table")) <= merge_every
+    # Nine more batches; whole versions let the run delete the first of its own.
+    added = len(list(Path(f"{scratch}/table").glob("*=*"))) - before
+    assert added == 9 if merge_every == 50 else added <= 4
+
+
+def test_upsert_batch_writes_its_own_orders_and_replays(spark, data_dir, scratch):
+    orders = raw(spark, str(data_dir / "odd")).orders
+    table = f"{scratch}/table"
+    for w in waves(orders, 2):
+        arrive(w.coalesce(1), f"{scratch}/in")
+        jobs.upsert_orders(spark, f"{scratch}/in", table, f"{scratch}/ck")
+    first, second = jobs.table_parts(spark, table)
+    arrived = waves(orders, 2)[1].dropna(subset=["order_id", "customer_id"]).select("order_id").distinct().count()
+    assert spark.read.parquet(second).count() == arrived
+    # A stop before the last batch was committed: it runs again and writes the same folder.
+    expected = jobs.read_upserted(spark, table).collect()
+    Path(f"{scratch}/ck/commits/1").unlink()
+    Path(f"{scratch}/ck/commits/.1.crc").unlink(missing_ok=True)
+    got = jobs.upsert_orders(spark, f"{scratch}/in", table, f"{scratch}/ck")
+    assert jobs.table_parts(spark, table) == [first, second]
+    assert not diff(got.collect(), expected, got.columns)
 
 
 def test_monthly_revenue_stream_with_items_before_orders(spark, data_dir, scratch):
