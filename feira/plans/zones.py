@@ -3,15 +3,14 @@
 Each zone reads only what the zone before it wrote. Every job returns a small
 DataFrame with one row per written table and its row count, observed while the
 table was written. Independent tables of a step are written by a few concurrent
-Spark jobs. Revenue lines, which three tables share, are persisted and released
-after their writes; the marketing tables share a small summary of their base.
+Spark jobs. The revenue lines of the three segments come from one write, with a
+folder for each segment; the marketing tables share a small summary of their base.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +23,10 @@ from feira.sources.tables import RawTables, read_zone, run_dir, shared_dir, writ
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
+#: Tables of revenue lines, each the folder of one segment inside ``revenue_lines``.
+REVENUE = {"revenue_delivered": "delivered", "revenue_in_transit": "in_transit", "revenue_excluded": "excluded"}
 ACCOUNTING = [
-    "revenue_delivered",
-    "revenue_in_transit",
-    "revenue_excluded",
+    *REVENUE,
     "monthly_revenue",
     "payment_breakdown",
     "installments_by_type",
@@ -134,20 +133,22 @@ def read_silver(spark: SparkSession, silver_root: str) -> Silver:
     return Silver.from_tables(read_zone(spark, silver_root, SILVER))
 
 
+def _write_revenue(lines: DataFrame, gold_root: str) -> dict[str, int]:
+    """Write the revenue lines once, split by segment; return the row count of each segment's table."""
+    seen = Observation("gold_accounting-revenue_lines")
+    counts = [F.count_if(F.col("segment") == segment).alias(name) for name, segment in REVENUE.items()]
+    try:
+        lines.observe(seen, *counts).write.mode("overwrite").partitionBy("segment").parquet(f"{gold_root}/revenue_lines")
+    except Exception as e:
+        raise StepFailed(f"gold_accounting: writing revenue_lines failed: {e}") from e
+    return {name: seen.get[name] for name in REVENUE}
+
+
 def _gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
     s = read_silver(spark, silver_root)
-    counts: dict[str, int] = {}
-    lines = ac.revenue_lines(s.items, s.orders).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines.count()
-        segments = {
-            f"revenue_{seg}": lines.where(F.col("segment") == seg).drop("segment")
-            for seg in ("delivered", "in_transit", "excluded")
-        }
-        counts.update(_write_all(segments, gold_root, "gold_accounting"))
-    finally:
-        lines.unpersist()
-    delivered = spark.read.parquet(f"{gold_root}/revenue_delivered").withColumn("segment", F.lit("delivered"))
+    lines = ac.revenue_lines(s.items, s.orders)
+    counts = _write_revenue(lines, gold_root)
+    delivered = spark.read.schema(lines.schema).parquet(f"{gold_root}/revenue_lines").where("segment = 'delivered'")
     counts.update(
         _write_all(
             {
@@ -222,9 +223,9 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
 def build_gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
     """Write the eleven accounting tables from written silver tables.
 
-    The revenue lines are persisted once for the three segment tables; monthly
-    revenue is computed from the written delivered lines and the regions from the
-    written state table.
+    The three tables of revenue lines are the folders ``revenue_lines/segment=...``
+    of one write. Monthly revenue is computed from the written delivered lines and
+    the regions from the written state table.
     """
     return _report(spark, _gold_accounting(spark, silver_root, gold_root))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from compare import diff
 
+from feira.operators import accounting
 from feira.plans import zones
 
 
@@ -24,3 +26,17 @@ def test_failed_refresh_stops_and_a_rerun_completes(spark, data_dir, scratch):
     again = {tuple(r) for r in zones.refresh(spark, raw, lake).collect()}
     clean = {tuple(r) for r in zones.refresh(spark, str(data_dir / "sf0.001"), f"{scratch}/clean").collect()}
     assert again == clean and len(clean) == 44
+
+
+def test_revenue_lines_have_a_folder_for_each_segment(spark, data_dir, scratch):
+    raw, silver, gold = str(data_dir / "sf0.001"), f"{scratch}/silver", f"{scratch}/gold"
+    zones.build_bronze(spark, raw, f"{scratch}/bronze")
+    zones.build_silver(spark, f"{scratch}/bronze", silver)
+    counts = {r.table_name: r.row_count for r in zones.build_gold_accounting(spark, silver, gold).collect()}
+    tables = zones.read_silver(spark, silver)
+    expected = accounting.revenue_lines(tables.items, tables.orders)
+    for name, segment in zones.REVENUE.items():
+        lines = expected.where(expected.segment == segment).drop("segment")
+        got = spark.read.parquet(f"{gold}/revenue_lines/segment={segment}")
+        assert counts[name] == got.count() > 0
+        assert got.columns == lines.columns and not diff(got.collect(), lines.collect(), got.columns)
