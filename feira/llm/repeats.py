@@ -279,9 +279,11 @@ def repeated_words(
                 if row["shard"] != shard:
                     shard, automaton = row["shard"], SuffixAutomaton()
                 words = row["words"].split(b" ")
-                spans = repeated_spans(automaton.matches(words), window)
+                statistics = automaton.matches(words)
+                spans = repeated_spans(statistics, window)
                 out += [(row["number"], row["start"] + a, row["start"] + b) for a, b in spans]
-                if spans != [(0, len(words))]:
+                # Spans of several matches can cover a passage that still has new windows.
+                if min(statistics[window - 1 :]) < window:
                     automaton.add(words)
             columns = zip(*out) if out else [[]] * 3
             types = (pa.int64(), pa.int32(), pa.int32())
