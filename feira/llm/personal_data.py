@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.spans import matches
 
-#: Characters before a span that are searched for context words.
+#: Characters on each side of a span that are searched for context words.
 CONTEXT = 40
 #: Score from which a proposed span counts.
 ENOUGH = 0.5
@@ -104,7 +104,8 @@ def personal_data(text: Column) -> Column:
         def scored(s: Column) -> Column:
             from_ = F.greatest(F.lit(0), s["start"] - CONTEXT)
             before = F.substr(text, (from_ + 1).cast("int"), (s["start"] - from_).cast("int"))
-            near = before.rlike(f"(?i){kind.context}")
+            after = F.substr(text, (s["end"] + 1).cast("int"), F.lit(CONTEXT))
+            near = before.rlike(f"(?i){kind.context}") | after.rlike(f"(?i){kind.context}")
             score = F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
             return F.struct(F.lit(kind.name).alias("kind"), s["start"], s["end"], F.least(score, F.lit(1.0)).alias("score"))
 
