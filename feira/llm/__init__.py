@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for language-model training.
 
 Each operator works on a DataFrame of documents and returns a DataFrame. The
-modules named ``*_jobs`` hold the jobs over a folder of tables.
+module ``jobs`` holds the jobs over a folder of tables.
 """

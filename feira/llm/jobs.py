@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.llm import archives, decontamination, digests, packing, personal_data, repeats, secrets, simhash, tokens, toxicity
+from feira.llm import (
+    archives,
+    decontamination,
+    digests,
+    filter_audit,
+    packing,
+    personal_data,
+    repeats,
+    secrets,
+    simhash,
+    subwords,
+    tokens,
+    toxicity,
+)
 from feira.llm.spans import count_of, listed
 
 
@@ -15,9 +28,14 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A tokenizer's file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_file() -> str:
-    """The vocabulary that the jobs encode with, in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The vocabulary that token files and packed sequences are encoded with."""
+    return vocabulary("word_bpe_49k.json")
 
 
 def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +128,14 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Sequence and place of every token piece, in sequences of 2,048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file())
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes at each step of each order, for every language."""
+    return filter_audit.filter_interactions(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def encode_subwords(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text got back from them, as counts and hashes."""
+    docs = _table(spark, root, "documents")
+    return subwords.round_trip(docs, vocabulary("piece_bpe_32k.model"), keep=["doc_id"])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import xxhash
@@ -125,3 +127,60 @@ def best_fit(lengths, capacity) -> int:
         else:
             room.append(capacity - n)
     return len(room)
+
+
+def failed_filters(docs):
+    """Letters of the failed filters for each (id, text), in the order given."""
+    first = {}
+    for key, text in docs:
+        if key is not None:
+            first[text or ""] = min(key, first.get(text or "", key))
+    for key, text in docs:
+        text = text or ""
+        words = SPACED.findall(text)
+        yield "".join(
+            name
+            for name, fails in {
+                "A": len(words) < 100,
+                "B": 100 * len(set(words)) < 80 * len(words),
+                "C": 100 * sum("A" <= c <= "Z" for c in text) > 10 * len(text),
+                "D": any(c in "#$%&*|" for c in text),
+                "E": key is not None and first[text] < key,
+            }.items()
+            if fails
+        )
+
+
+def filter_audit(rows, marks):
+    """All measures of all orders and steps for rows of (id, text, part), and marks of (id, quality, toxic)."""
+    good, toxic = {i for i, q, _ in marks if i is not None and q == 1}, {i for i, _, t in marks if i is not None and t == 1}
+    counts, removed = defaultdict(lambda: [0] * 6), defaultdict(int)
+    for (key, _, part), failed in zip(rows, failed_filters([r[:2] for r in rows])):
+        for order in permutations("ABCDE"):
+            here = True
+            for step, name in enumerate(order, 1):
+                fails = name in failed
+                gone = here and fails
+                measures = [here and not fails, gone, fails and not here, failed == name, gone and key in good, gone and key in toxic]
+                total = counts[part or "", "".join(order), step]
+                total[:] = map(sum, zip(total, measures))
+                removed[part or "", name] += gone
+                here = here and not fails
+    return {(*k, *v, removed[k[0], k[1][k[2] - 1]]) for k, v in counts.items()}
+
+
+def hard_negatives(rows, every, positives=5, negatives=10):
+    """All pairs of positives and hard negatives for rows of (id, vector, label) with distinct ids."""
+    rows = [
+        (i, np.floor(256 * np.array(v, float)), label)
+        for i, v, label in rows
+        if None not in (i, v, label) and all(x is not None and math.isfinite(x) for x in v)
+    ]
+    out = []
+    for i, vector, label in rows:
+        if i % every == 0:
+            scored = sorted((-int(vector @ v), j, other) for j, v, other in rows if j != i)
+            for s, p, _ in [x for x in scored if x[2] == label][:positives]:
+                fits = [x for x in scored if x[2] != label and -30 * s <= -100 * x[0] <= -90 * s][:negatives]
+                out += [(i, p, rank, j, -s, -t) for rank, (t, j, _) in enumerate(fits, 1)]
+    return out
