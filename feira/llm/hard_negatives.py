@@ -85,7 +85,7 @@ class Shard:
         vectors = matrix(members.column("vector").combine_chunks(), width)
         slots = members.column("slots").combine_chunks()
         owner = np.repeat(np.arange(len(ids)), np.asarray(slots.value_lengths()))
-        slot, lowest, highest = (slots.flatten().field(k).to_numpy() for k in range(3))
+        slot, lowest, highest = (slots.flatten().field(k).to_numpy() for k in ("slot", "lowest", "highest"))
         length = np.linalg.norm(vectors, axis=1)[owner]
         # The best so far, sorted by slot; and the last place of each slot, once it is taken.
         who, score, what = np.zeros(0, int), np.zeros(0), np.zeros(0, int)
