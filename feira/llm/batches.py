@@ -60,11 +60,21 @@ def annotate(
     return source.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
+#: Row groups of stored tables: a task that writes or reads whole texts holds one at a time.
+ROW_GROUP_BYTES = 32 << 20
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with a number after it where ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    return next(n for n in (name, *(f"{name}{k}" for k in range(len(taken) + 1))) if n.lower() not in taken)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder shared by the cluster and read it back.
 
     This cuts the lineage: a lost executor repeats no work from before the write.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.options(**options).parquet(path)
+    df.write.option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, StringType
 
-from feira.llm.batches import annotate, stored
+from feira.llm.batches import annotate, free_name, stored
 
 #: Words of benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 PASS_WORDS = 500_000
@@ -39,17 +39,18 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 class Probes:
-    """Benchmark texts of one pass: their vocabulary and the windows to look for.
+    """Benchmark texts of one pass: their vocabulary and the distinct windows to look for.
 
     A window is ``length`` consecutive words of a text, or the whole text where it
-    has fewer.
+    has fewer. ``group`` numbers the texts that hold a window: windows of one group
+    have the same texts, listed in ``texts``, and the same number of words.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], length: int):
         self.names = [name for name, _ in items]
         self.vocabulary: dict[bytes, int] = {}
         self.length = length
-        keys, item, offset, size = [], [], [], []
+        keys, item, size = [], [], []
         for k, (_, text) in enumerate(items):
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text]
             n = min(length, len(ids))
@@ -58,10 +59,17 @@ class Probes:
                 window[:n] = ids[i : i + n]
                 keys.append(window)
                 item.append(k)
-                offset.append(i)
                 size.append(n)
-        self.item, self.offset, self.size = (np.array(x, np.int64) for x in (item, offset, size))
         windows = np.array(keys, np.uint16).reshape(-1, length)
+        _, first, same = np.unique(suffix_keys(windows), return_index=True, return_inverse=True)
+        windows, self.size = windows[first], np.array(size, np.int64)[first]
+        owners = np.unique(np.stack([same, np.array(item, np.int64)]), axis=1)
+        holders = np.split(owners[1], np.flatnonzero(np.diff(owners[0])) + 1) if len(first) else []
+        groups: dict[tuple, int] = {}
+        self.group = np.array(
+            [groups.setdefault((n, *texts.tolist()), len(groups)) for n, texts in zip(self.size.tolist(), holders)], np.int64
+        )
+        self.texts = [np.array(texts, np.int64) for _, *texts in groups]
         above = np.where(np.arange(length) < self.size[:, None], windows, 0xFFFF).astype(np.uint16)
         self.low, self.high = suffix_keys(windows), suffix_keys(above)
         #: First words of the windows, up to four, by their number: suffixes that start otherwise match nothing.
@@ -88,8 +96,9 @@ def find(documents: list[list[bytes]], probes: Probes) -> tuple[np.ndarray, np.n
     """Longest verbatim matches between a shard of documents and the benchmark.
 
     Returns arrays (document, start, length, item), in words. Binary search finds
-    every place of every benchmark window; places that follow each other in both
-    texts are one longer match.
+    every place of every benchmark window. Places that follow each other and share
+    an item are one longer match, so that a match never costs more than the words
+    it covers, however often they repeat.
     """
     span = probes.length
     sizes = np.fromiter(map(len, documents), np.int64, len(documents))
@@ -109,23 +118,34 @@ def find(documents: list[list[bytes]], probes: Probes) -> tuple[np.ndarray, np.n
     suffixes = np.unique(np.concatenate(candidates)) if candidates else np.zeros(0, np.int64)
     if not len(suffixes):
         return (np.zeros(0, np.int64),) * 4
-    keys = suffix_keys(ids[suffixes[:, None] + np.arange(span)])
+    keys = suffix_keys(np.lib.stride_tricks.sliding_window_view(ids, span)[suffixes])
     order = np.argsort(keys, kind="stable")
     suffixes, keys = suffixes[order], keys[order]  # the shard's suffix array
     low, high = np.searchsorted(keys, probes.low, "left"), np.searchsorted(keys, probes.high, "right")
     counts = high - low
     window = np.repeat(np.arange(len(counts)), counts)
     place = suffixes[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-    # A longer match is a run of windows one word apart in the document and in the item.
-    item, offset = probes.item[window], probes.offset[window]
-    order = np.lexsort((place, place - offset, item))
-    place, offset, item, size = place[order], offset[order], item[order], probes.size[window][order]
+    # Runs of places first, for all items of a group at once; then each item's runs that touch.
+    group, size = probes.group[window], probes.size[window]
+    order = np.lexsort((place, group))
+    place, group, size = place[order], group[order], size[order]
     new = np.ones(len(place), bool)
-    new[1:] = (item[1:] != item[:-1]) | (np.diff(place - offset) != 0) | (np.diff(place) != 1)
+    new[1:] = (np.diff(group) != 0) | (np.diff(place) != 1)
     begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(place)) - 1 if len(begin) else begin
-    document = np.searchsorted(firsts, place[begin], "right") - 1
-    return document, place[begin] - firsts[document], place[end] + size[end] - place[begin], item[begin]
+    if not len(begin):
+        return (np.zeros(0, np.int64),) * 4
+    first, last, size, texts = place[begin], place[np.append(begin[1:], len(place)) - 1], size[begin], group[begin]
+    held = [probes.texts[g] for g in texts.tolist()]
+    run = np.repeat(np.arange(len(held)), np.fromiter(map(len, held), np.int64, len(held)))
+    item = np.concatenate(held)
+    order = np.lexsort((first[run], item))
+    run, item = run[order], item[order]
+    new = np.ones(len(run), bool)
+    new[1:] = (np.diff(item) != 0) | (first[run[1:]] != last[run[:-1]] + 1)
+    begin = np.flatnonzero(new)
+    start, end = first[run[begin]], last[run[np.append(begin[1:], len(run)) - 1]] + size[run[begin]]
+    document = np.searchsorted(firsts, start, "right") - 1
+    return document, start - firsts[document], end - start, item[begin]
 
 
 def parts(text: list[bytes], length: int) -> Iterator[list[bytes]]:
@@ -156,13 +176,14 @@ def benchmark_matches(
     window: int = 13,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``bench_words`` and ``bench_matches`` to each document.
+    """Add ``bench_words`` and ``bench_matches`` to each document (columns of ``docs`` with these names are replaced).
 
     ``bench_words`` is the document's number of words; ``bench_matches`` lists the
     longest verbatim matches with benchmark texts of at least ``window`` words (or
     of the whole text where it is shorter), as item, first word and length in
     words. Null texts have no words and no matches, nor have null or empty
-    benchmark texts; repeated documents each get their own matches. Benchmark texts
+    benchmark texts; repeated documents each get their own matches. Items without an
+    id are listed as one item with an empty id. Benchmark texts
     of over ``PASS_VOCABULARY`` words are cut into overlapping parts, and a match
     across a cut is listed for both. ``keep`` names the columns of ``docs`` to
     return (all by default).
@@ -170,14 +191,16 @@ def benchmark_matches(
     The benchmark is read in groups of bounded size. Each group is one pass over
     the documents, which then store what they have found so far.
     """
-    keep = docs.columns if keep is None else keep
-    rows = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("binary"))
-    items = ((str(name), words(bytes(text) if text else None)) for name, text in rows.toLocalIterator())
-    out, found = docs, None
+    added = ["bench_words", "bench_matches"]
+    keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in added]
+    before = free_name(docs, "bench_before")
+    rows = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), F.col(item_text_col).cast("binary"))
+    items = ((name, words(bytes(text) if text else None)) for name, text in rows.toLocalIterator())
+    out, found = docs, False
     for probes in passes(((n, t) for n, t in items if t), window):
         sent = docs.sparkSession.sparkContext.broadcast(probes)
         if found:
-            out = stored(out, "benchmark-pass").withColumnRenamed("bench_matches", "bench_before")
+            out = stored(out, "benchmark-pass").withColumnRenamed("bench_matches", before)
 
         def make(sent=sent):
             def match(texts):
@@ -189,13 +212,12 @@ def benchmark_matches(
 
             return match
 
-        added = [StructField("bench_words", LongType()), StructField("bench_matches", MATCHES)]
-        before = ["bench_before"] if found else []
-        out = annotate(out, text_col, [*dict.fromkeys([*keep, text_col]), *before], added, make)
-        if before:
-            out = out.withColumn("bench_matches", F.concat("bench_before", "bench_matches")).drop("bench_before")
+        new = [StructField("bench_words", LongType()), StructField("bench_matches", MATCHES)]
+        out = annotate(out, text_col, [*dict.fromkeys([*keep, text_col]), *([before] if found else [])], new, make)
+        if found:
+            out = out.withColumn("bench_matches", F.concat(before, "bench_matches")).drop(before)
         found = True
-    return out.select(*keep, "bench_words", "bench_matches")
+    return out.select(*keep, *added)
 
 
 def hit_words(matches: str = "bench_matches") -> Column:
@@ -216,4 +238,7 @@ def contaminated(share: int = 20) -> Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    return benchmark_matches(docs, benchmark, **options).where(~contaminated()).select(*docs.columns)
+    taken = [c for c in docs.columns if c.lower() in ("bench_words", "bench_matches")]
+    own = docs.withColumnsRenamed({c: free_name(docs, f"own_{c}") for c in taken})
+    clean = benchmark_matches(own, benchmark, **options).where(~contaminated())
+    return clean.select(*own.columns).toDF(*docs.columns)

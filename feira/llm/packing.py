@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from feira.llm.batches import pieces as cut
 from feira.llm.batches import stored
-from feira.llm.tokens import encoder
+from feira.llm.tokens import ENCODED_BYTES, encoder
 
 
 def full_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -155,7 +155,7 @@ def token_pieces(
 
         words, seen, part = encoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for rows in cut(batch, "text"):
+            for rows in cut(batch, "text", ENCODED_BYTES):
                 ids, bounds = words.encode(rows.column("text").cast(pa.binary()).to_pylist(), end)
                 sizes = np.diff(bounds)
                 n = -(-sizes // capacity)

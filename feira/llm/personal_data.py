@@ -55,6 +55,35 @@ class Kind:
     certain: bool = True
 
 
+#: ISO 13616: countries by the number of characters in their account numbers.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account number of its country's length, in groups or not; what follows after a blank isn't part of it."""
+    kinds = (f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_LENGTHS.items())
+    return rf"\b(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: Patterns use possessive repeats and start at the first character of a run, so that long runs take linear time.
@@ -81,7 +110,7 @@ KINDS = (
         0.7,
         r"phone|\btel|call|mobile|fax|telefon|appel",
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+", _iban, 0.9, "iban|account|bank|konto|cuenta", False),
+    Kind("iban", _iban_pattern(), _iban, 0.9, "iban|account|bank|konto|cuenta", False),
     Kind(
         "national_id",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.llm.batches import free_name
 from feira.llm.spans import matches
 
 
@@ -103,7 +104,9 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     if indexed:
         trigrams = sorted({t for q in indexed.values() for terms in q for t in terms})
         found = candidates(postings(rows, trigrams, id_col, text_col), indexed)
-        rows = rows.join(found, rows[id_col].eqNullSafe(found["id"]), "left").drop("id")
+        key = free_name(rows, "found_in")
+        found = found.withColumnRenamed("id", key)
+        rows = rows.join(found, rows[id_col].eqNullSafe(found[key]), "left").drop(key)
     else:
         rows = rows.withColumn("rules", F.lit(None).cast("array<string>"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feira.llm.batches import annotate, stored
+from feira.llm.batches import annotate, free_name, stored
 
 SEED = 42
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -237,14 +237,13 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return lambda texts: [[fingerprint(t, shingle) for t in texts]]
 
     columns = docs.columns
-    own = "print" if "print" not in columns else next(f"print{k}" for k in range(len(columns) + 1) if f"print{k}" not in columns)
+    own = free_name(docs, "print")
     rows = stored(annotate(docs, text_col, columns, [StructField(own, LongType())], make), "fingerprints")
     prints = rows.select(F.col(own).alias("print"), F.col(id_col).alias("id"))
     first = prints.groupBy("print").agg(F.min("id").alias("id")).join(near_groups(prints, bits), "print")
     # One row for each group: its smallest id (null last) and that document's fingerprint.
     winner = first.groupBy("group").agg(F.min(F.struct(F.isnull("id").alias("none"), "id", "print")).alias("w"))
-    keys = winner.selectExpr("w.print as kept_print", "coalesce(cast(w.id as string), '') as kept_id")
-    chosen = rows.join(
-        keys, (F.col(own) == F.col("kept_print")) & (F.coalesce(F.col(id_col).cast("string"), F.lit("")) == F.col("kept_id"))
-    )
-    return chosen.dropDuplicates(["kept_print", "kept_id"]).select(*columns)
+    value, key = free_name(rows, "kept_print"), free_name(rows, "kept_id")
+    keys = winner.selectExpr(f"w.print as {value}", f"coalesce(cast(w.id as string), '') as {key}")
+    chosen = rows.join(keys, (F.col(own) == F.col(value)) & (F.coalesce(F.col(id_col).cast("string"), F.lit("")) == F.col(key)))
+    return chosen.dropDuplicates([value, key]).select(*columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 import zlib
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,11 @@ from pyspark.sql.types import LongType, StructType
 from feira.llm.batches import pieces
 from feira.sources.tables import run_dir
 
-#: Distinct words whose ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 550_000
+#: Distinct words whose ids a Python worker remembers (some 300 bytes each), and how many of them, the first it
+#: met and so mostly the common ones, it keeps when there are more.
+CACHED_WORDS, KEPT_WORDS = 350_000, 200_000
+#: Bytes of text encoded at once.
+ENCODED_BYTES = 512 << 10
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -47,13 +50,16 @@ class Encoder(dict):
         self.merges = self.tokenizer.model
         self.new: list[bytes] = []
         self.letters: dict[str, tuple[int, ...]] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.letters.clear()
         self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def forget(self, kept: int = 0) -> None:
+        """Forget all but the first ``kept`` words."""
+        for words in (self, self.letters):
+            for word in list(islice(words, kept, None)):
+                del words[word]
+        self.starts, self.sizes = self.starts[:kept].copy(), self.sizes[:kept].copy()
+        self.ids = self.ids[: self.sizes.sum()].copy()
+
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         self.new.append(word)
@@ -92,7 +98,7 @@ class Encoder(dict):
     def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, each text followed by ``end``; and the bounds of each text."""
         if len(self) > CACHED_WORDS:
-            self.forget()
+            self.forget(KEPT_WORDS)
         numbers, counts = [], []
         for text in texts:
             words = text.split() if text else []
@@ -156,7 +162,7 @@ def write_tokens(
 
         part, total, words = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", ENCODED_BYTES):
                 ids, bounds = words.encode(piece.column("text").cast(pa.binary()).to_pylist(), end)
                 columns = [
                     piece.column("doc_id"),

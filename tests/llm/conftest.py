@@ -11,7 +11,8 @@ import pytest
 sys.path.insert(0, str(Path(__file__).parent))
 
 #: A column of each name that operators add or use inside; they must not mind.
-CLASHING = ["print", "toxicity", "part", "rank", "start", "number", "spans", "bench_words2"]
+CLASHING = ["print", "toxicity", "part", "rank", "start", "number", "spans", "ID", "same"]
+CLASHING += ["bench_words", "bench_matches", "bench_before", "kept_print", "kept_id", "found_in", "rules"]
 
 
 def prose(seed: int, n: int) -> str:
