@@ -48,7 +48,7 @@ def unaccent(c: Column) -> Column:
 
 def normalize_city(c: Column) -> Column:
     """Trimmed, lower-cased, unaccented city name; idempotent."""
-    return F.lower(unaccent(strip_spaces(c)))
+    return F.lower(strip_spaces(unaccent(c)))  # a lone mark can hide a blank before it
 
 
 def normalize_state(c: Column) -> Column:

@@ -274,3 +274,16 @@ def revenue_by_category(items: DataFrame, products: DataFrame, translation: Data
         mean_cents_2dp("_v", "_n").alias("avg_price"),
         pct_2dp(F.col("_v"), F.sum("_v").over(_whole())).alias("value_share_pct"),
     ).orderBy(F.desc("total_value"))
+
+
+def monthly_payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Paid value and number of orders per purchase month and payment type, over orders of all statuses.
+
+    An order counts once under each type that it pays with.
+    """
+    paid = payments.groupBy("order_id", "payment_type").agg(F.sum(cents("payment_value")).alias("_v"))
+    months = orders.select("order_id", dates.month_label(dates.PURCHASED).alias("month"))
+    g = paid.join(months, "order_id").groupBy("month", "payment_type").agg(
+        F.sum("_v").alias("_v"), F.count(F.lit(1)).alias("order_count")
+    )
+    return g.select("month", "payment_type", from_cents("_v").alias("paid_value"), "order_count")

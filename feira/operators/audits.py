@@ -198,3 +198,49 @@ def sellers_per_order_histogram(items: DataFrame) -> DataFrame:
     """How many orders have 0, 1, 2, ... distinct non-NULL sellers in their clean lines."""
     per = items.groupBy("order_id").agg(F.count_distinct("seller_id").alias("seller_count"))
     return per.groupBy("seller_count").agg(F.count(F.lit(1)).alias("order_count")).orderBy("seller_count")
+
+
+PROFILE = {
+    "mean": ("number", "avg({0})"),
+    "stddev": ("number", "stddev_samp({0})"),
+    "min_number": ("number", "CAST(min({0}) AS DOUBLE)"),
+    "max_number": ("number", "CAST(max({0}) AS DOUBLE)"),
+    "min_text": ("text", "min({0})"),
+    "max_text": ("text", "max({0})"),
+    "min_time": ("time", "min({0})"),
+    "max_time": ("time", "max({0})"),
+}
+_PROFILE_TYPES = {"number": "DOUBLE", "text": "STRING", "time": "TIMESTAMP_NTZ"}
+
+
+def _kind(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.NumericType):
+        return "number"
+    return "time" if isinstance(data_type, (T.TimestampNTZType, T.TimestampType, T.DateType)) else "text"
+
+
+def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, with the measures that suit its type and NULL for the others.
+
+    ``count`` counts non-NULL values. Texts compare byte by byte. A table is read once,
+    for all measures of all its columns.
+    """
+    frames = []
+    for table, df in tables.items():
+        fields = [(f"`{f.name}`", f.name, _kind(f.dataType)) for f in df.schema]
+        measures = {
+            (name, m): sql.format(column)
+            for column, name, kind in fields
+            for m, (of, sql) in {"count": (kind, "count({0})"), **PROFILE}.items()
+            if of == kind
+        }
+        one = df.selectExpr(*[f"{sql} AS `{name}__{m}`" for (name, m), sql in measures.items()])
+        rows = []
+        for _, name, _ in fields:
+            values = {
+                m: f"`{name}__{m}`" if (name, m) in measures else f"CAST(NULL AS {_PROFILE_TYPES[kind]})" for m, (kind, _) in PROFILE.items()
+            }
+            parts = [f"'table_name', '{table}', 'column_name', '{name}', 'count', `{name}__count`"]
+            rows.append(f"named_struct({', '.join(parts + [f"'{m}', {v}" for m, v in values.items()])})")
+        frames.append(one.selectExpr(f"inline(array({', '.join(rows)}))"))
+    return _union(frames)

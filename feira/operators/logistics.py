@@ -209,3 +209,83 @@ def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame)
         from_cents("_f").alias("total_freight"),
         mean_cents_2dp("_f", "total_orders").alias("avg_freight"),
     ).orderBy(F.desc("total_orders"))
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def _distance_km(a: str, b: str) -> str:
+    """Great-circle distance between two places, columns ``<name>_lat`` and ``<name>_lng`` in degrees."""
+    half = "power(sin(radians({0}_{2} - {1}_{2}) / 2), 2)".format
+    chord = f"{half(a, b, 'lat')} + cos(radians({a}_lat)) * cos(radians({b}_lat)) * {half(a, b, 'lng')}"
+    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0D, {chord})))"
+
+
+def _delivered_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered lines summed per order and seller: lines, freight, and the order's punctuality and transit time."""
+    per_seller = items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(cents("freight_value")).alias("freight")
+    )
+    heads = delivered_orders(orders).select(
+        "order_id", "customer_id", dates.on_time_flag().alias("on_time"), dates.transit_days().alias("days")
+    )
+    return per_seller.join(heads, "order_id").selectExpr(
+        "seller_id",
+        "customer_id",
+        "lines",
+        "freight",
+        "lines * on_time AS on_time",
+        "lines * days AS days",
+        "IF(days IS NULL, 0, lines) AS timed",
+    )
+
+
+LINE_SUMS = ["lines", "freight", "on_time", "days", "timed"]
+
+
+def _summed(df: DataFrame, *keys: str) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in LINE_SUMS])
+
+
+def freight_by_distance(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, centroids: DataFrame, band_km: int = 500
+) -> DataFrame:
+    """Freight, transit time and punctuality of delivered lines by the distance they travel.
+
+    ``centroids`` has the place of each zip prefix (``_zip``, ``lat``, ``lng``). A band
+    includes its start; lines without a known seller, customer or place have none.
+    Lines are summed per seller and zip prefix before they meet sellers, and per pair
+    of zip prefixes before distances are taken.
+    """
+    to = customers.selectExpr("customer_id", "customer_zip_code_prefix AS to_zip")
+    by_seller = _summed(_delivered_lines(items, orders).join(to, "customer_id", "left"), "seller_id", "to_zip")
+    from_ = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS from_zip")
+    routes = _summed(by_seller.join(from_, "seller_id", "left"), "from_zip", "to_zip")
+    for end in ("from", "to"):
+        place = centroids.selectExpr(f"_zip AS {end}_zip", f"lat AS {end}_lat", f"lng AS {end}_lng")
+        routes = routes.join(place, f"{end}_zip", "left")
+    band = f"CAST(floor(({_distance_km('from', 'to')}) / {band_km}) * {band_km} AS INT) AS band_start_km"
+    return _summed(routes.selectExpr(band, *LINE_SUMS), "band_start_km").select(
+        "band_start_km",
+        F.col("lines").alias("line_count"),
+        mean_cents_2dp("freight", "lines").alias("avg_freight"),
+        round_ratio("days", "timed").alias("avg_transit_days"),
+        pct_2dp("on_time", "lines").alias("on_time_rate_pct"),
+    )
+
+
+def seller_route_lateness(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Delivered lines, punctuality and transit time from each seller state to each customer state.
+
+    Lines of unknown sellers or customers are left out; an unknown state is a value.
+    """
+    to = customers.select("customer_id", "customer_state")
+    by_seller = _summed(_delivered_lines(items, orders).join(to, "customer_id"), "seller_id", "customer_state")
+    routes = _summed(by_seller.join(sellers.select("seller_id", "seller_state"), "seller_id"), "seller_state", "customer_state")
+    return routes.select(
+        "seller_state",
+        "customer_state",
+        F.col("lines").alias("delivered_lines"),
+        pct_2dp("on_time", "lines").alias("on_time_rate_pct"),
+        round_ratio("days", "timed").alias("avg_transit_days"),
+    )

@@ -614,3 +614,55 @@ def kpi_scorecard(
         row("affinity", "top_pair", c("top_pair.orders_together"), c("top_pair.pair")),
     ]
     return wide.select(F.explode(F.array(*indicators)).alias("r")).select("r.*")
+
+
+def performance_at_order_grain(silver) -> DataFrame:
+    """Orders, revenue and mean score of delivered orders per category, customer state and month.
+
+    Unlike the measures of the joined base, each order counts once under a value, each
+    line's price once, and each review once per order that it belongs to. An order
+    stands under every category among its lines.
+    """
+    scores = silver.reviews.groupBy("order_id").agg(F.sum("review_score").alias("_ss"), F.count("review_score").alias("_sn"))
+    heads = delivered_heads(silver.orders, silver.customers).join(scores, "order_id", "left")
+    lines = _named_lines(silver.items, silver.products, silver.translation)
+    by_category = lines.groupBy("order_id", "category_english").agg(F.sum(cents("price")).alias("_cents"))
+    revenue = silver.items.groupBy("order_id").agg(F.sum(cents("price")).alias("_cents"))
+    month = f"date_format({dates.PURCHASED}, 'yyyy-MM')"
+    rows = heads.join(by_category, "order_id").selectExpr("'category' AS dimension", "category_english AS value", "_cents", "_ss", "_sn")
+    rows = rows.unionByName(
+        heads.join(revenue, "order_id", "left").selectExpr(
+            f"""inline(array(named_struct('dimension', 'state', 'value', customer_state),
+                             named_struct('dimension', 'month', 'value', {month})))""",
+            "_cents",
+            "_ss",
+            "_sn",
+        )
+    )
+    return (
+        rows.groupBy("dimension", "value")
+        .agg(F.count(F.lit(1)).alias("order_count"), *[F.sum(c).alias(c) for c in ("_cents", "_ss", "_sn")])
+        .select(
+            "dimension",
+            "value",
+            "order_count",
+            from_cents(F.coalesce("_cents", F.lit(0))).alias("revenue"),
+            round_ratio("_ss", "_sn").alias("avg_score"),
+        )
+    )
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Mean, median and 90th percentile of the days from a review's creation to its answer, per month of creation.
+
+    Percentiles are exact, with linear interpolation. They are taken from counts per
+    second, which tasks build apart and merge, so a month's reviews never meet in one
+    sorted list.
+    """
+    seconds = "CAST(timestampdiff(SECOND, review_creation_date, review_answer_timestamp) AS BIGINT)"
+    times = reviews.select(dates.month_label("review_creation_date").alias("month"), F.expr(f"{seconds} AS s"))
+    return times.groupBy("month").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        (F.sum("s") / F.count("s") / 86400).alias("mean_days"),
+        *[(F.expr(f"percentile(s, {q})") / 86400).alias(f"p{int(q * 100)}_days") for q in (0.5, 0.9)],
+    )

@@ -251,3 +251,26 @@ def quality_report(
             )
         )
     )
+
+
+#: Column that identifies a row of each table in reports on single rows.
+ROW_IDS = {
+    "shop_orders": "order_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+    "order_reviews": "review_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+    "geolocation": "geolocation_zip_code_prefix",
+}
+
+
+def with_broken_columns(df: DataFrame, table: str, rules=None) -> DataFrame:
+    """Add ``broken_columns``: names of the columns that fail a validity rule, comma-joined; NULL for valid rows.
+
+    A NULL value breaks no rule. All rows stay as they are.
+    """
+    rules = sorted((c, pred) for t, c, pred in (validity_rules() if rules is None else rules) if t == table)
+    broken = ", ".join(f"IF({c} IS NOT NULL AND NOT ({pred}), '{c}', NULL)" for c, pred in rules)
+    return df.withColumn("broken_columns", F.expr(f"nullif(concat_ws(',', {broken}), '')" if rules else "CAST(NULL AS STRING)"))

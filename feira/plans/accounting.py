@@ -90,3 +90,9 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Item revenue, count, mean price and share per product category."""
     s = silver(spark, root)
     return ac.revenue_by_category(s.items, s.products, s.translation)
+
+
+def monthly_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Paid value and orders per purchase month and payment type."""
+    s = silver(spark, root)
+    return ac.monthly_payment_mix(s.payments, s.orders)

@@ -73,3 +73,8 @@ def zero_value_vouchers(spark: SparkSession, root: str) -> DataFrame:
 def sellers_per_order_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of distinct sellers per order."""
     return au.sellers_per_order_histogram(silver(spark, root).items)
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of every raw table."""
+    return au.table_profile(raw(spark, root).all())

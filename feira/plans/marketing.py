@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.operators import baskets
 from feira.operators import marketing as mk
 from feira.plans.inputs import silver
 from feira.sources.tables import shared_dir
@@ -194,3 +195,18 @@ def kpi_scorecard(spark: SparkSession, root: str) -> DataFrame:
         nps_sum=mk.nps_summary(nps),
         affinity=mk.category_affinity(s.items, s.products, s.translation),
     )
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten products most often bought with it."""
+    return baskets.product_recommendations(silver(spark, root).items)
+
+
+def performance_at_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue and score per category, state and month, each order counted once."""
+    return mk.performance_at_order_grain(silver(spark, root))
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Days that reviews wait for an answer, per month."""
+    return mk.review_response_time(silver(spark, root).reviews)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import enrichment as en
 from feira.operators import quality as dq
+from feira.plans import zones
 from feira.plans.inputs import raw, silver
 from feira.sources.tables import run_dir, write_table
 
@@ -118,3 +119,8 @@ def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct buyers per purchase month."""
     s = silver(spark, root)
     return en.approx_monthly_buyers(s.orders, s.customers)
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split the raw tables into valid and quarantined rows, and list the quarantined ones."""
+    return zones.quarantine(spark, raw(spark, root).all(), f"{run_dir(spark, 'quarantine')}/tables")

@@ -10,6 +10,7 @@ folder for each segment; the marketing tables share a small summary of their bas
 from __future__ import annotations
 
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from feira.operators import accounting as ac
 from feira.operators import logistics as lg
 from feira.operators import marketing as mk
+from feira.operators import quality as dq
 from feira.operators.cleaning import Silver
 from feira.sources import schemas
-from feira.sources.tables import RawTables, read_zone, run_dir, shared_dir, write_table
+from feira.sources.tables import CSV_OPTIONS, RawTables, read_csv, read_zone, run_dir, shared_dir, write_table
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
@@ -139,13 +141,24 @@ def _write_revenue(lines: DataFrame, gold_root: str) -> dict[str, int]:
     counts = [F.count_if(F.col("segment") == segment).alias(name) for name, segment in REVENUE.items()]
     try:
         lines.observe(seen, *counts).write.mode("overwrite").partitionBy("segment").parquet(f"{gold_root}/revenue_lines")
+        counted = {name: seen.get[name] for name in REVENUE}
+        for name in (n for n in REVENUE if not counted[n]):  # a segment without rows is a table too
+            write_table(lines.drop("segment").limit(0), _revenue_path(gold_root, name))
     except Exception as e:
         raise StepFailed(f"gold_accounting: writing revenue_lines failed: {e}") from e
-    return {name: seen.get[name] for name in REVENUE}
+    return counted
 
 
-def _gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
-    s = read_silver(spark, silver_root)
+def _revenue_path(gold_root: str, name: str) -> str:
+    return f"{gold_root}/revenue_lines/segment={REVENUE[name]}"
+
+
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """One written table of a mart by its name, those of revenue lines included."""
+    return spark.read.parquet(_revenue_path(gold_root, name) if name in REVENUE else f"{gold_root}/{name}")
+
+
+def _gold_accounting(spark: SparkSession, s: Silver, gold_root: str) -> dict[str, int]:
     lines = ac.revenue_lines(s.items, s.orders)
     counts = _write_revenue(lines, gold_root)
     delivered = spark.read.schema(lines.schema).parquet(f"{gold_root}/revenue_lines").where("segment = 'delivered'")
@@ -173,8 +186,7 @@ def _gold_accounting(spark: SparkSession, silver_root: str, gold_root: str) -> d
     return {n: counts[n] for n in ACCOUNTING}
 
 
-def _gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
-    s = read_silver(spark, silver_root)
+def _gold_logistics(spark: SparkSession, s: Silver, gold_root: str) -> dict[str, int]:
     return _write_all(
         {
             "delivery_delays": lg.delivery_delays(s.orders),
@@ -187,10 +199,10 @@ def _gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> di
     )
 
 
-def _gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> dict[str, int]:
-    s = read_silver(spark, silver_root)
-    shared_dir(spark)
-    base = mk.base_summary(mk.order_lines_base(s)).checkpoint()
+def _gold_marketing(spark: SparkSession, s: Silver, gold_root: str, base: DataFrame | None = None) -> dict[str, int]:
+    if base is None:
+        shared_dir(spark)
+        base = mk.base_summary(mk.order_lines_base(s)).checkpoint()
     return _write_all(
         {
             "satisfaction_overall": mk.satisfaction_overall(s.reviews, s.orders),
@@ -227,17 +239,17 @@ def build_gold_accounting(spark: SparkSession, silver_root: str, gold_root: str)
     of one write. Monthly revenue is computed from the written delivered lines and
     the regions from the written state table.
     """
-    return _report(spark, _gold_accounting(spark, silver_root, gold_root))
+    return _report(spark, _gold_accounting(spark, read_silver(spark, silver_root), gold_root))
 
 
 def build_gold_logistics(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
     """Write the four logistics tables from written silver tables."""
-    return _report(spark, _gold_logistics(spark, silver_root, gold_root))
+    return _report(spark, _gold_logistics(spark, read_silver(spark, silver_root), gold_root))
 
 
 def build_gold_marketing(spark: SparkSession, silver_root: str, gold_root: str) -> DataFrame:
     """Write the eleven marketing tables; a small summary of the joined base is built once and shared."""
-    return _report(spark, _gold_marketing(spark, silver_root, gold_root))
+    return _report(spark, _gold_marketing(spark, read_silver(spark, silver_root), gold_root))
 
 
 def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -250,9 +262,9 @@ def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parqu
     steps = [
         ("bronze", lambda: _bronze(spark, raw_root, bronze, fmt)),
         ("silver", lambda: _silver(spark, bronze, silver)),
-        ("gold_accounting", lambda: _gold_accounting(spark, silver, f"{gold}/accounting")),
-        ("gold_logistics", lambda: _gold_logistics(spark, silver, f"{gold}/logistics")),
-        ("gold_marketing", lambda: _gold_marketing(spark, silver, f"{gold}/marketing")),
+        ("gold_accounting", lambda: _gold_accounting(spark, read_silver(spark, silver), f"{gold}/accounting")),
+        ("gold_logistics", lambda: _gold_logistics(spark, read_silver(spark, silver), f"{gold}/logistics")),
+        ("gold_marketing", lambda: _gold_marketing(spark, read_silver(spark, silver), f"{gold}/marketing")),
     ]
     rows = []
     for zone, run in steps:
@@ -266,6 +278,61 @@ def refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parqu
     return spark.createDataFrame(rows, "zone string, table_name string, row_count bigint")
 
 
+# --- valid and quarantined rows, and loads from CSV ------------------------------
+
+
+def quarantine(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Write each table split into valid and quarantined rows; return one row per quarantined row.
+
+    One pass over a table writes both. Rows stand in folders by the columns that break
+    a rule, so files hold the table's own columns alone; see :func:`read_valid` and
+    :func:`read_quarantined`. Tables without an identifying column are left out.
+    """
+    judged = {name: dq.with_broken_columns(tables[name], name) for name in dq.ROW_IDS if name in tables}
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        list(pool.map(lambda t: judged[t].write.partitionBy("broken_columns").parquet(f"{out_root}/{t}"), judged))
+    found = [
+        read_quarantined(spark, out_root, name, df.schema).select(
+            F.lit(name).alias("table_name"), F.col(dq.ROW_IDS[name]).cast("string").alias("row_id"), "broken_columns"
+        )
+        for name, df in judged.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _split_rows(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
+    schema = schema or dq.with_broken_columns(spark.createDataFrame([], schemas.RAW[name]), name).schema
+    return spark.read.schema(schema).parquet(f"{out_root}/{name}")
+
+
+def read_valid(spark: SparkSession, out_root: str, name: str, schema=None) -> DataFrame:
+    """Rows of a split table that break no rule, with the columns of the raw table."""
+    return _split_rows(spark, out_root, name, schema).where("broken_columns IS NULL").drop("broken_columns")
+
+
+def read_quarantined(spark: SparkSession, out_root: str, name: str, schema=None) -> DataFrame:
+    """Rows of a split table that break a rule, with ``broken_columns``. Only their folders are read."""
+    return _split_rows(spark, out_root, name, schema).where("broken_columns IS NOT NULL")
+
+
+def write_reviews_csv(reviews: DataFrame, path: str) -> None:
+    """Export reviews as CSV files that :func:`ingest_reviews_csv` reads back unchanged."""
+    options = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "lineSep": "\n", "header": "true"}
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    reviews.write.options(**options, **spaces, timestampNTZFormat=CSV_OPTIONS["timestampNTZFormat"]).csv(path)
+
+
+def ingest_reviews_csv(spark: SparkSession, source: str, bronze_path: str) -> DataFrame:
+    """Load review exports from CSV into the bronze reviews table, which is returned.
+
+    Records end with a line feed. Commas, doubled quotes and line breaks of any kind
+    inside quotes stay part of the text; an empty field is NULL and a quoted empty one
+    is empty text.
+    """
+    write_table(read_csv(spark, source, schemas.ORDER_REVIEWS, line_sep="\n", keep_empty=True), bronze_path)
+    return spark.read.schema(schemas.ORDER_REVIEWS).parquet(bronze_path)
+
+
 # --- jobs over a folder of raw tables --------------------------------------------
 
 

@@ -26,13 +26,17 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+#: What an empty field without quotes reads as on its way to NULL; no text is equal to it. With the reader's own
+#: default, the empty string, quoted empty text would turn into NULL as well.
+NO_VALUE = "\0no value\0"
+
 # Raw exports whose text fields may hold line breaks. A multi-line CSV file is read
 # by one task, so the other exports are read line by line, which Spark splits.
 MULTILINE_TABLES = {"order_reviews"}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema=None, line_sep: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema=None, line_sep: str | None = None, multiline: bool = True, keep_empty: bool = False
 ) -> DataFrame:
     """Read a CSV export: header row, comma, ``"`` as quote and escape, multi-line fields.
 
@@ -41,9 +45,12 @@ def read_csv(
     skipped. ``multiline`` allows quoted fields to span lines, at the price of
     reading each file in one task. By default line ends are detected, and a CR LF inside a quoted
     field reads as LF; give ``line_sep="\r\n"`` for CR LF exports to keep such
-    fields byte for byte.
+    fields byte for byte. An empty field is NULL; with ``keep_empty``, a quoted one is
+    empty text.
     """
     reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multiline).lower()})
+    if keep_empty:
+        reader = reader.option("nullValue", NO_VALUE)
     if line_sep:
         reader = reader.option("lineSep", line_sep)
     if schema is None:
@@ -61,6 +68,12 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet", li
     return spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a table as Parquet, replacing whatever the path held."""
     df.write.mode("overwrite").parquet(path)
