@@ -135,6 +135,10 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 # --- Spark jobs ------------------------------------------------------------------------
 
 
+#: Parts in which the pages that share a payload are looked up.
+DIGEST_PARTS = 32
+
+
 def with_revisits(pages: DataFrame, least: int = 100) -> DataFrame:
     """Pages as page_id, url, payload, revisit and refers_to.
 
@@ -144,17 +148,20 @@ def with_revisits(pages: DataFrame, least: int = 100) -> DataFrame:
     """
     rows = pages.selectExpr("page_id", "url", "coalesce(cast(html as binary), cast('' as binary)) as payload")
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
-    # Digests are counted before the join, so a payload that many pages share is one row here.
+    # Page ids and digests alone find the revisits; payloads are never dealt by digest, so that the copies of an
+    # error page don't meet in one task. Each digest's copies are looked up in parts.
     firsts = (
         rows.where(F.col("size") >= least)
         .groupBy("digest")
         .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
         .where("n > 1 and refers_to is not null")
-        .select("digest", "refers_to")
+        .selectExpr("digest", "refers_to", f"explode(sequence(0, {DIGEST_PARTS - 1})) as part")
     )
-    revisit = "refers_to is not null and not (page_id <=> refers_to)"
-    return rows.join(firsts, "digest", "left").selectExpr(
-        "page_id", "url", "payload", f"{revisit} as revisit", f"if({revisit}, refers_to, null) as refers_to"
+    copies = rows.where(F.col("size") >= least).selectExpr("page_id", "digest", f"pmod(hash(page_id), {DIGEST_PARTS}) as part")
+    revisits = copies.join(firsts, ["digest", "part"]).where("not (page_id <=> refers_to)")
+    found = revisits.selectExpr("page_id as copy", "digest as same", "refers_to").distinct()
+    return rows.join(found, F.expr("page_id <=> copy and digest = same"), "left").selectExpr(
+        "page_id", "url", "payload", "refers_to is not null as revisit", "refers_to"
     )
 
 

@@ -81,7 +81,7 @@ IBAN_LENGTHS = {
 def _iban_pattern() -> str:
     """An account number of its country's length, in groups or not; what follows after a blank isn't part of it."""
     kinds = (f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_LENGTHS.items())
-    return rf"\b(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
 
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
