@@ -121,7 +121,7 @@ def key_cardinality(tables: dict[str, DataFrame], pairs=KEY_CARDINALITY) -> Data
 
 
 def shared_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Which tables carry each column name (schemas only; no data is read)."""
+    """Which tables carry each column name (columns only; no rows are read)."""
     meta = [(c, t) for t, df in tables.items() for c in df.columns]
     schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("table", T.StringType())])
     names = spark.createDataFrame(meta, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import audits as au
 from feira.plans.inputs import raw, silver
+from feira.sources import schemas
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -29,8 +30,8 @@ def key_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tables carrying each column name."""
-    return au.shared_columns(spark, raw(spark, root).all())
+    """Raw tables carrying each column name, as their files have it."""
+    return au.shared_columns(spark, {name: spark.read.parquet(f"{root}/{name}.parquet") for name in schemas.RAW})
 
 
 def orphan_items(spark: SparkSession, root: str) -> DataFrame:

@@ -27,3 +27,9 @@ def test_every_accented_latin_letter(spark):
     expected = [unicodedata.normalize("NFD", c)[0].lower() for c in decomposed]
     assert len(decomposed) > 400 and normalized(spark, decomposed) == expected
     assert normalized(spark, expected) == expected
+
+
+def test_marks_that_hide_blanks(spark):
+    names = ["Sao \u0301", " \u0301 Sao\u0303 \u0302"]
+    once = normalized(spark, names)
+    assert once == ["sao", "sao"] == normalized(spark, once)
