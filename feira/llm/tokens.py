@@ -20,6 +20,8 @@ from feira.sources.tables import run_dir
 CACHED_WORDS, KEPT_WORDS = 350_000, 200_000
 #: Bytes of text encoded at once.
 ENCODED_BYTES = 512 << 10
+#: The same for token files. Nothing but encoding runs in their tasks, so memory is traded for time.
+FILE_WORDS, FILE_BYTES = 600_000, 4 << 20
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -95,9 +97,12 @@ class Encoder(dict):
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
         self.new.clear()
 
-    def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts one after another, each text followed by ``end``; and the bounds of each text."""
-        if len(self) > CACHED_WORDS:
+    def encode(self, texts: list[bytes | None], end: int, cached: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts one after another, each text followed by ``end``; and the bounds of each text.
+
+        Above ``cached`` words (``CACHED_WORDS`` by default) the rarer ones are forgotten first.
+        """
+        if len(self) > (cached or CACHED_WORDS):
             self.forget(KEPT_WORDS)
         numbers, counts = [], []
         for text in texts:
@@ -162,8 +167,8 @@ def write_tokens(
 
         part, total, words = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in batches:
-            for piece in pieces(batch, "text", ENCODED_BYTES):
-                ids, bounds = words.encode(piece.column("text").cast(pa.binary()).to_pylist(), end)
+            for piece in pieces(batch, "text", FILE_BYTES):
+                ids, bounds = words.encode(piece.column("text").cast(pa.binary()).to_pylist(), end, FILE_WORDS)
                 columns = [
                     piece.column("doc_id"),
                     pa.array(np.full(len(piece), part, np.int32)),
