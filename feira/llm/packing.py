@@ -156,7 +156,7 @@ def token_pieces(
         words, seen, part = encoder(tokenizer), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for rows in cut(batch, "text", ENCODED_BYTES):
-                ids, bounds = words.encode(rows.column("text").cast(pa.binary()).to_pylist(), end)
+                ids, bounds = words.encode(rows.column("text"), end)
                 sizes = np.diff(bounds)
                 n = -(-sizes // capacity)
                 doc = np.repeat(np.arange(len(n)), n)

@@ -8,6 +8,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -15,13 +16,11 @@ from pyspark.sql.types import LongType, StructType
 from feira.llm.batches import pieces
 from feira.sources.tables import run_dir
 
-#: Distinct words whose ids a Python worker remembers (some 300 bytes each), and how many of them, the first it
-#: met and so mostly the common ones, it keeps when there are more.
-CACHED_WORDS, KEPT_WORDS = 350_000, 200_000
+#: Distinct words whose ids a Python worker remembers, and how many of them, the first it met and so mostly the
+#: common ones, it keeps when there are more.
+CACHED_WORDS, KEPT_WORDS = 400_000, 250_000
 #: Bytes of text encoded at once.
-ENCODED_BYTES = 512 << 10
-#: The same for token files. Nothing but encoding runs in their tasks, so memory is traded for time.
-FILE_WORDS, FILE_BYTES = 600_000, 4 << 20
+ENCODED_BYTES = 2 << 20
 
 
 def _printable_bytes() -> dict[int, str]:
@@ -51,14 +50,13 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
         self.new: list[bytes] = []
-        self.letters: dict[str, tuple[int, ...]] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self[b""] = 0  # what stands before white space at the start of a text, and after it at the end
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
-    def forget(self, kept: int = 0) -> None:
+    def forget(self, kept: int) -> None:
         """Forget all but the first ``kept`` words."""
-        for words in (self, self.letters):
-            for word in list(islice(words, kept, None)):
-                del words[word]
+        for word in list(islice(self, kept, None)):
+            del self[word]
         self.starts, self.sizes = self.starts[:kept].copy(), self.sizes[:kept].copy()
         self.ids = self.ids[: self.sizes.sum()].copy()
 
@@ -74,7 +72,7 @@ class Encoder(dict):
 
     def _learn(self) -> None:
         plain = unicodedata.normalize("NFC", b" ".join(self.new).decode()).lower().split(" ")
-        letters, found, rest = self.letters, [], []
+        letters, found, rest = {}, [], []
         marks = {".": self._merged("."), ",": self._merged(",")}
         for k, word in enumerate(plain):
             mark = word[-1] if word[-1] in ".," else ""
@@ -87,34 +85,32 @@ class Encoder(dict):
                     continue
                 ids = letters[core] = self._merged(core)
             found.append(ids + marks[mark] if mark else ids)
-        if rest:
-            encoded = self.tokenizer.encode_batch([self.new[k].decode() for k in rest], add_special_tokens=False)
-            for k, e in zip(rest, encoded):
-                found[k] = e.ids
+        for k in rest:  # one by one: a batch takes threads, each with memory of its own
+            found[k] = self.tokenizer.encode(self.new[k].decode(), add_special_tokens=False).ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])
         self.new.clear()
 
-    def encode(self, texts: list[bytes | None], end: int, cached: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, each text followed by ``end``; and the bounds of each text.
 
-        Above ``cached`` words (``CACHED_WORDS`` by default) the rarer ones are forgotten first.
+        Each distinct word of the texts is looked up once. Above ``CACHED_WORDS`` words the
+        rarer ones are forgotten first.
         """
-        if len(self) > (cached or CACHED_WORDS):
+        if len(self) > CACHED_WORDS:
             self.forget(KEPT_WORDS)
-        numbers, counts = [], []
-        for text in texts:
-            words = text.split() if text else []
-            numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-            counts.append(len(words))
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        found = split.flatten().dictionary_encode()
+        distinct = found.dictionary.view(pa.binary()).to_pylist()
+        numbers = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))
         if self.new:
             self._learn()
-        words = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
+        words = numbers[found.indices.to_numpy()]
         sizes = self.sizes[words]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        bounds = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        bounds = ends[split.offsets.to_numpy()]
         source = np.repeat(self.starts[words] - ends[:-1], sizes) + np.arange(ends[-1])
         out = np.insert(self.ids[source], bounds[1:], end)
         return out, bounds + np.arange(len(bounds))
@@ -167,8 +163,8 @@ def write_tokens(
 
         part, total, words = TaskContext.get().partitionId(), 0, encoder(tokenizer)
         for batch in batches:
-            for piece in pieces(batch, "text", FILE_BYTES):
-                ids, bounds = words.encode(piece.column("text").cast(pa.binary()).to_pylist(), end, FILE_WORDS)
+            for piece in pieces(batch, "text", ENCODED_BYTES):
+                ids, bounds = words.encode(piece.column("text"), end)
                 columns = [
                     piece.column("doc_id"),
                     pa.array(np.full(len(piece), part, np.int32)),
