@@ -194,7 +194,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     returns them, and must read the same each time, as a stored table does. An
     empty table gives an empty result. Equal lengths are interchangeable, so a
     length that a third of all pieces have is no hot spot: ranks come from counts
-    per part.
+    per part. These are sent to every executor, some 20 KB for each part, so that the
+    pieces stay where they are and their ids are neither shuffled nor sorted.
     """
     counts = pieces.groupBy("length", "part").count()
     before = counts.selectExpr(
@@ -202,6 +203,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         "part",
         "coalesce(sum(count) over (partition by length order by part rows between unbounded preceding and 1 preceding), 0) as before",
     )
+    by_part = before.groupBy("part").agg(F.expr("map_from_entries(collect_list(struct(length, before))) AS before"))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("count")).toLocalIterator():  # at most `capacity` rows
         histogram[length] = n
@@ -217,7 +219,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 [*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)], names=schema.names
             )
 
-    return pieces.join(before, ["length", "part"]).mapInArrow(place, schema)
+    ranked = pieces.join(F.broadcast(by_part), "part").select(*kept, "rank", F.expr("before[length] AS before"))
+    return ranked.mapInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, **options) -> DataFrame:
