@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feira.functions import dates
 from feira.functions.money import cents, from_cents, mean_cents_2dp, pct_2dp, round_ratio
 from feira.functions.vocab import EXCLUDED_STATUSES, region_of, segment_of
+from feira.operators.cleaning import with_customers
 
 ITEM_COLUMNS = [
     "order_id",
@@ -179,13 +180,12 @@ def payments_by_customer_state(payments: DataFrame, orders: DataFrame, customers
     orders of missing customers keep the shares under 100.
     """
     paid = _order_payments(payments).join(orders.select("order_id", "customer_id"), "order_id")
-    cust = customers.select("customer_id", "customer_state", F.lit(True).alias("_m"))
     g = (
-        paid.join(cust, "customer_id", "left")
-        .groupBy("_m", "customer_state")
+        with_customers(paid, customers)
+        .groupBy("customer_known", "customer_state")
         .agg(F.sum("_paid").alias("_v"), F.expr("count(1) AS _n"))
     )
-    g = g.withColumn("_t", F.sum("_v").over(_whole())).where(F.col("_m"))
+    g = g.withColumn("_t", F.sum("_v").over(_whole())).where("customer_known")
     return g.select(
         "customer_state",
         from_cents("_v").alias("total_value"),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from feira.functions import dates
 from feira.functions.money import cents, from_cents, pct_2dp, round_ratio
+from feira.operators.cleaning import with_categories, with_customers
 
 
 def _whole() -> Window:
@@ -40,17 +41,15 @@ ON_TIME_LABEL = "Dans les délais"
 def delivered_heads(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered clean orders with their customer's person and state (left join)."""
     d = orders.where("order_status = 'delivered'").select("order_id", "customer_id", "is_late", dates.PURCHASED)
-    c = customers.select("customer_id", "customer_unique_id", "customer_state")
-    return d.join(c, "customer_id", "left")
+    return with_customers(d, customers).drop("customer_known")
 
 
 def _named_lines(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Clean lines with the product's English category (NULL when untranslated or missing)."""
-    p = products.select("product_id", "product_category_name")
     t = translation.selectExpr("product_category_name", "product_category_name_english AS category_english")
     return (
-        items.select("order_id", "order_item_id", "product_id", "price")
-        .join(p, "product_id", "left")
+        with_categories(items, products)
+        .select("order_id", "order_item_id", "product_id", "price", "product_category_name")
         .join(F.broadcast(t), "product_category_name", "left")
         .drop("product_category_name")
     )
@@ -467,11 +466,7 @@ def category_affinity(items: DataFrame, products: DataFrame, translation: DataFr
     t = translation.select(
         "product_category_name", F.col("product_category_name_english").alias("category")
     )
-    named = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "product_category_name"), "product_id")
-        .join(F.broadcast(t), "product_category_name")
-    )
+    named = with_categories(items, products).select("order_id", "product_category_name").join(F.broadcast(t), "product_category_name")
     sets = named.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("cats"))
     shapes = sets.where(F.size("cats") >= 2).groupBy("cats").agg(F.count(F.lit(1)).alias("_n"))
     pairs = shapes.select(F.explode(_pairs_of(F.col("cats"))).alias("p"), "_n")

@@ -21,7 +21,7 @@ from feira.operators import marketing as mk
 from feira.operators import quality as dq
 from feira.operators.cleaning import Silver
 from feira.sources import schemas
-from feira.sources.tables import CSV_OPTIONS, RawTables, read_csv, read_zone, run_dir, shared_dir, write_table
+from feira.sources.tables import COMPRESSION, CSV_OPTIONS, RawTables, read_csv, read_zone, run_dir, shared_dir, write_table
 
 BRONZE = list(schemas.BRONZE_NAMES.values())
 SILVER = list(Silver.NAMES)
@@ -68,23 +68,23 @@ def _report(spark: SparkSession, counts: dict[str, int], zone: str | None = None
     return spark.createDataFrame(rows, schema)
 
 
-def _write_one(name: str, df: DataFrame, root: str, step: str) -> int:
+def _write_one(name: str, df: DataFrame, root: str, step: str, write=write_table) -> int:
     seen = Observation(f"{step}-{name}")
     try:
-        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
+        write(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{root}/{name}")
     except Exception as e:
         raise StepFailed(f"{step}: writing {name} failed: {e}") from e
     return seen.get["rows"]
 
 
-def _write_all(tables: dict[str, DataFrame], root: str, step: str, writers: int = WRITERS) -> dict[str, int]:
+def _write_all(tables: dict[str, DataFrame], root: str, step: str, writers: int = WRITERS, write=write_table) -> dict[str, int]:
     """Write independent tables, up to ``writers`` Spark jobs at a time; return their row counts.
 
     Small writes are dominated by scheduling latency, so running a few
     concurrently keeps the cluster busy; each write is still one ordinary job.
     """
     with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
-        futures = {name: pool.submit(_write_one, name, df, root, step) for name, df in tables.items()}
+        futures = {name: pool.submit(_write_one, name, df, root, step, write) for name, df in tables.items()}
         done, waiting = wait(futures.values(), return_when=FIRST_EXCEPTION)
         for f in waiting:  # a table failed: those not begun yet stay unwritten
             f.cancel()
@@ -140,7 +140,9 @@ def _write_revenue(lines: DataFrame, gold_root: str) -> dict[str, int]:
     seen = Observation("gold_accounting-revenue_lines")
     counts = [F.count_if(F.col("segment") == segment).alias(name) for name, segment in REVENUE.items()]
     try:
-        lines.observe(seen, *counts).write.mode("overwrite").partitionBy("segment").parquet(f"{gold_root}/revenue_lines")
+        lines.observe(seen, *counts).write.mode("overwrite").partitionBy("segment").parquet(
+            f"{gold_root}/revenue_lines", compression=COMPRESSION
+        )
         counted = {name: seen.get[name] for name in REVENUE}
         for name in (n for n in REVENUE if not counted[n]):  # a segment without rows is a table too
             write_table(lines.drop("segment").limit(0), _revenue_path(gold_root, name))

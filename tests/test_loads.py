@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from compare import diff
 
+from feira.operators import accounting as ac
+from feira.operators import marketing as mk
 from feira.plans import loads, zones
 from feira.sources import schemas
-from feira.sources.tables import read_raw
+from feira.sources.tables import Buckets, read_raw
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +72,28 @@ def test_table_by_table_with_a_stop(spark, raw, full, scratch, monkeypatch):
     assert loads.open_lake(spark, scratch).loads == 1
     loads.apply_load(spark, scratch, "dimensions", second)
     assert_same(spark, loads.open_lake(spark, scratch), full[0])
+
+
+def test_stored_orders_join_without_moving_rows(spark, raw, scratch):
+    """Joins and groupings by order, which all marts are made of, find their rows in the same bucket."""
+    for k, part in enumerate(split(raw, 5, 2)):
+        loads.apply_load(spark, scratch, f"load {k}", part, buckets=4)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    tables = {t.name for t in spark.catalog.listTables()}
+    spark.conf.set(threshold, "-1")
+    try:
+        with Buckets(spark, "order_id", 4) as by_order:
+            lake = loads.Lake(spark, scratch, 2, by_order)
+            s = lake.silver_with(*loads.JOINED)
+            touched = loads.touched_orders([s.orders, s.payments], [lake.joined(name) for name in loads.JOINED])
+            for df in (mk.order_lines_base(s), mk.orders_base(s), ac.revenue_lines(lake.silver.items, s.orders), touched):
+                plan = df._jdf.queryExecution().executedPlan().toString()
+                assert "Join" in plan or "Union" in plan
+                assert "Exchange hashpartitioning" not in plan
+            assert touched.count() == touched.distinct().count() == s.orders.select("order_id").union(
+                s.payments.select("order_id")).union(lake.joined("order_items").where("changed").select("order_id")).union(
+                lake.joined("customers").where("changed").select("order_id")).toPandas()["order_id"].nunique(dropna=False)
+    finally:
+        spark.conf.set(threshold, before)
+    assert {t.name for t in spark.catalog.listTables()} == tables
